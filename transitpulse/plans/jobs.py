@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitpulse.operators import alerts, dashboard, snapshot
+from transitpulse.operators import alerts, dashboard, files, sketches, snapshot, trends, trip_state
+from transitpulse.operators.conform import union_snapshots
 from transitpulse.session import use_utc
-from transitpulse.sources.feeds import conformed_alerts, conformed_trips, read_table
+from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
+                                        read_table)
 
 # Reference time of the nightly report run and its parameters.
 REPORT_AS_OF = dt.datetime(2026, 10, 29, tzinfo=dt.timezone.utc)
@@ -180,3 +183,125 @@ def alert_delay_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_change_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_change_events(_alerts_raw(spark, base_dir))
+
+
+# Trends over the whole history.
+
+def daily_route_on_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.daily_route_on_time(_trips(spark, base_dir))
+
+
+def rolling_route_on_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.rolling_route_on_time(_trips(spark, base_dir))
+
+
+def route_hour_delay_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.route_hour_delay_matrix(_trips(spark, base_dir))
+
+
+def stop_on_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.stop_on_time(_trips(spark, base_dir))
+
+
+def weekday_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.weekday_hour_profile(_trips(spark, base_dir))
+
+
+def route_day_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.route_day_rank(_trips(spark, base_dir))
+
+
+def delay_percentiles_by_route_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.delay_percentiles_by_route(_trips(spark, base_dir))
+
+
+def route_delay_anomaly_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.route_delay_anomaly_days(_trips(spark, base_dir))
+
+
+def dwell_time_by_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.dwell_time_by_stop(_trips(spark, base_dir))
+
+
+# Approximate and sampled reports.
+
+def approx_system_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_system_overview(_window(spark, base_dir))
+
+
+def approx_distinct_trips_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_trips_by_day(_trips(spark, base_dir))
+
+
+def approx_delay_quantiles_by_route_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_delay_quantiles_by_route(_trips(spark, base_dir))
+
+
+def heavy_hitter_delay_stops_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_delay_stops(_trips(spark, base_dir))
+
+
+def stratified_delay_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.stratified_delay_sample(_trips(spark, base_dir))
+
+
+# Trip state.
+
+def deduplicated_trip_updates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_state.deduplicated_trip_updates(_trips(spark, base_dir))
+
+
+def latest_stop_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_state.latest_stop_predictions(_trips(spark, base_dir, keep=("snapshot_file",)))
+
+
+def trip_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_state.trip_outcomes(_trips(spark, base_dir))
+
+
+def headway_by_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = trip_state.latest_stop_predictions(_trips(spark, base_dir, keep=("snapshot_file",)))
+    return trip_state.headway_by_stop(latest)
+
+
+def bunching_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = trip_state.latest_stop_predictions(_trips(spark, base_dir, keep=("snapshot_file",)))
+    return trip_state.bunching_events(latest)
+
+
+# Landing-folder audits.
+
+def _file_rows(spark: SparkSession, base_dir: str):
+    use_utc(spark)
+    trips = union_snapshots([read_table(spark, base_dir, t).select("snapshot_file") for t in TRIP_TABLES])
+    return trips, read_table(spark, base_dir, "alert_feed").select("snapshot_file")
+
+
+def load_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    trip_rows, alert_rows = _file_rows(spark, base_dir)
+    return files.load_audit(feed_files(spark, base_dir), trip_rows, alert_rows)
+
+
+def latest_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return files.latest_snapshot(feed_files(spark, base_dir))
+
+
+def duplicate_snapshot_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    prints = [files.file_fingerprints(read_table(spark, base_dir, t), files.TRIP_FEED) for t in TRIP_TABLES]
+    prints.append(files.file_fingerprints(read_table(spark, base_dir, "alert_feed"), files.ALERT_FEED))
+    return files.duplicate_snapshot_files(union_snapshots(prints))
+
+
+def late_snapshot_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips = _trips(spark, base_dir, keep=("snapshot_file",)).select(
+        F.lit(files.TRIP_FEED).alias("feed"), "snapshot_file", "ingestion_ts")
+    alerts_ = read_table(spark, base_dir, "alert_feed").select(
+        F.lit(files.ALERT_FEED).alias("feed"), "snapshot_file", "ingestion_ts")
+    return files.late_snapshot_files(trips.unionByName(alerts_))
+
+
+def snapshot_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return files.snapshot_gaps(feed_files(spark, base_dir))

@@ -236,3 +236,175 @@ WITH o AS (
   WINDOW w AS (PARTITION BY alert_id ORDER BY ingestion_ts, snapshot_file, file_row))
 SELECT alert_id, CASE WHEN pos = 1 THEN 'new' ELSE 'revised' END AS event, ingestion_ts AS at, header_text
 FROM o WHERE pos = 1 OR header_text IS DISTINCT FROM prev"""
+
+_DAY = "CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE)"
+
+DAILY_ROUTE_ON_TIME = f"""WITH {CONFORMED_TRIPS}
+SELECT {_DAY} AS service_date, route_id, count(*) AS row_count, {ON_TIME} AS on_time,
+       {ON_TIME_PCT} AS on_time_pct, coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes
+FROM trips WHERE route_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ROLLING_ROUTE_ON_TIME = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT route_id, {_DAY} AS service_date, count(*) AS n, {ON_TIME} AS k
+      FROM trips WHERE route_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT a.route_id, a.service_date, sum(b.n) AS window_rows, sum(b.k) AS window_on_time
+      FROM d a JOIN d b ON a.route_id = b.route_id
+       AND b.service_date BETWEEN a.service_date - INTERVAL 6 DAY AND a.service_date
+      GROUP BY 1, 2)
+SELECT route_id, service_date, CAST(window_rows AS BIGINT) AS window_rows,
+       CAST(window_on_time AS BIGINT) AS window_on_time,
+       {_round("100 * window_on_time", "window_rows", 1)} AS rolling_on_time_pct
+FROM r ORDER BY 1, 2"""
+
+ROUTE_HOUR_DELAY_MATRIX = f"""WITH {CONFORMED_TRIPS}
+SELECT route_id, CAST(hour(arrival_time AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS row_count,
+       coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes
+FROM trips WHERE route_id IS NOT NULL AND arrival_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+STOP_ON_TIME = f"""WITH {CONFORMED_TRIPS}
+SELECT stop_id, count(*) AS row_count, {ON_TIME} AS on_time, {ON_TIME_PCT} AS on_time_pct,
+       coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes
+FROM trips WHERE stop_id IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+WEEKDAY_HOUR_PROFILE = f"""WITH {CONFORMED_TRIPS}
+SELECT CAST(isodow(arrival_time AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(arrival_time AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS row_count,
+       coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes
+FROM trips WHERE arrival_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ROUTE_DAY_RANK = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT {_DAY} AS service_date, route_id, coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes
+      FROM trips WHERE route_id IS NOT NULL GROUP BY 1, 2)
+SELECT service_date, route_id, avg_delay_minutes,
+       CAST(rank() OVER (PARTITION BY service_date ORDER BY avg_delay_minutes DESC) AS INTEGER) AS delay_rank,
+       count(*) OVER (PARTITION BY service_date) AS routes_that_day
+FROM d ORDER BY 1, 4, 2"""
+
+DELAY_PERCENTILES_BY_ROUTE = f"""WITH {CONFORMED_TRIPS},
+r AS (SELECT route_id, arrival_delay AS d,
+             row_number() OVER (PARTITION BY route_id ORDER BY arrival_delay) AS rn,
+             count(*) OVER (PARTITION BY route_id) AS n
+      FROM trips WHERE route_id IS NOT NULL AND arrival_delay IS NOT NULL)
+SELECT route_id, max(n) AS n,
+       CAST(min(d) FILTER (WHERE rn >= greatest(ceil(50 * n / 100), 1)) AS INTEGER) AS p50_delay_s,
+       CAST(min(d) FILTER (WHERE rn >= greatest(ceil(90 * n / 100), 1)) AS INTEGER) AS p90_delay_s,
+       CAST(min(d) FILTER (WHERE rn >= greatest(ceil(95 * n / 100), 1)) AS INTEGER) AS p95_delay_s
+FROM r GROUP BY route_id ORDER BY route_id"""
+
+ROUTE_DELAY_ANOMALY_DAYS = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT route_id, {_DAY} AS service_date, avg(arrival_delay) AS day_mean_s
+      FROM trips WHERE route_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, avg(day_mean_s) OVER (PARTITION BY route_id) AS route_mean_s,
+             stddev_pop(day_mean_s) OVER (PARTITION BY route_id) AS sigma,
+             count(*) OVER (PARTITION BY route_id) AS days FROM d)
+SELECT route_id, service_date, day_mean_s, route_mean_s, (day_mean_s - route_mean_s) / sigma AS z
+FROM s WHERE days >= 7 AND sigma > 0 AND (day_mean_s - route_mean_s) / sigma >= 3 ORDER BY 1, 2"""
+
+DWELL_TIME_BY_STOP = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT stop_id, (epoch_us(departure_time) - epoch_us(arrival_time)) / 1e6 AS dwell FROM trips
+      WHERE stop_id IS NOT NULL AND arrival_time IS NOT NULL AND departure_time IS NOT NULL)
+SELECT stop_id, count(*) AS row_count, avg(dwell) AS mean_dwell_s,
+       CAST(floor(min(dwell)) AS BIGINT) AS min_dwell_s, CAST(floor(max(dwell)) AS BIGINT) AS max_dwell_s
+FROM d GROUP BY 1 ORDER BY 1"""
+
+HEAVY_HITTER_DELAY_STOPS = f"""WITH {CONFORMED_TRIPS}
+SELECT stop_id, count(*) AS est_count FROM trips WHERE stop_id IS NOT NULL AND arrival_delay > 300
+GROUP BY 1 ORDER BY est_count DESC, stop_id LIMIT 20"""
+
+DEDUPLICATED_TRIP_UPDATES = f"WITH {CONFORMED_TRIPS} SELECT DISTINCT * FROM trips"
+
+_TRIPS_WITH_FILE = """
+tf AS (
+  SELECT snapshot_file, ingestion_ts, trip_id, route_id, stop_id, stop_sequence, arrival_delay, arrival_time,
+         departure_delay, departure_time
+  FROM trip_feed
+  UNION ALL
+  SELECT snapshot_file, "timestamp", trip_id, route_id, stop_id, 0,
+         CAST(CASE WHEN isnan(arrival_delay) THEN NULL ELSE round_even(arrival_delay, 0) END AS INTEGER),
+         arrival_time,
+         CAST(CASE WHEN isnan(departure_delay) THEN NULL ELSE round_even(departure_delay, 0) END AS INTEGER),
+         CAST(NULL AS TIMESTAMPTZ)
+  FROM trip_feed_legacy
+)"""
+
+_LATEST_PREDICTIONS = f"""{_TRIPS_WITH_FILE},
+lp AS (
+  SELECT trip_id, stop_id, route_id, stop_sequence, arrival_delay, arrival_time, departure_delay,
+         departure_time, ingestion_ts AS last_report_ts,
+         count(*) OVER (PARTITION BY trip_id, stop_id) AS reports
+  FROM tf WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id
+      ORDER BY ingestion_ts DESC, snapshot_file DESC, arrival_time DESC NULLS LAST,
+               arrival_delay DESC NULLS LAST, departure_time DESC NULLS LAST,
+               departure_delay DESC NULLS LAST, stop_sequence DESC NULLS LAST) = 1
+)"""
+
+LATEST_STOP_PREDICTIONS = f"WITH {_LATEST_PREDICTIONS} SELECT * FROM lp"
+
+TRIP_OUTCOMES = f"""WITH {CONFORMED_TRIPS},
+c AS (SELECT trip_id, arrival_delay AS cur FROM trips
+      WHERE trip_id IS NOT NULL AND arrival_delay IS NOT NULL AND arrival_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY trip_id
+                                 ORDER BY ingestion_ts DESC, arrival_time, arrival_delay) = 1)
+SELECT t.trip_id, min(ingestion_ts) AS first_seen, max(ingestion_ts) AS last_seen,
+       count(DISTINCT ingestion_ts) AS snapshots, count(DISTINCT stop_id) AS stops_reported,
+       max(arrival_delay) AS max_delay_s, any_value(c.cur) AS current_delay_s
+FROM trips t LEFT JOIN c ON c.trip_id = t.trip_id
+WHERE t.trip_id IS NOT NULL GROUP BY t.trip_id"""
+
+_PAIRS = f"""WITH {_LATEST_PREDICTIONS},
+p AS (SELECT route_id, stop_id, trip_id AS second_trip, arrival_time AS second_arrival,
+             lag(trip_id) OVER w AS first_trip, lag(arrival_time) OVER w AS prev
+      FROM lp WHERE route_id IS NOT NULL AND arrival_time IS NOT NULL
+      WINDOW w AS (PARTITION BY route_id, stop_id, CAST(arrival_time AT TIME ZONE 'UTC' AS DATE)
+                   ORDER BY arrival_time, trip_id)),
+h AS (SELECT *, CAST(floor((epoch_us(second_arrival) - epoch_us(prev)) / 1e6) AS BIGINT) AS headway_s
+      FROM p WHERE prev IS NOT NULL)"""
+
+HEADWAY_BY_STOP = _PAIRS + """
+SELECT route_id, stop_id, count(*) AS headways, avg(headway_s) AS mean_headway_s,
+       min(headway_s) AS min_headway_s, max(headway_s) AS max_headway_s
+FROM h GROUP BY 1, 2 ORDER BY 1, 2"""
+
+BUNCHING_EVENTS = _PAIRS + """
+SELECT route_id, stop_id, first_trip, second_trip, second_arrival, headway_s FROM h WHERE headway_s < 60"""
+
+_FILES = """
+files AS (
+  SELECT file_name, modified_at,
+         CASE WHEN regexp_full_match(file_name, 'metro_trip_updates_.*\\.parquet') THEN 'trip_updates'
+              WHEN regexp_full_match(file_name, 'metro_service_alerts_.*\\.parquet') THEN 'service_alerts'
+         END AS feed
+  FROM feed_files)"""
+
+LOAD_AUDIT = f"""WITH {_FILES},
+rows AS (SELECT 'trip_updates' AS feed, snapshot_file FROM trip_feed
+         UNION ALL SELECT 'trip_updates', snapshot_file FROM trip_feed_legacy
+         UNION ALL SELECT 'service_alerts', snapshot_file FROM alert_feed),
+c AS (SELECT feed, snapshot_file, count(*) AS n FROM rows GROUP BY 1, 2)
+SELECT f.feed, f.file_name, coalesce(c.n, 0) AS records
+FROM files f LEFT JOIN c ON c.feed = f.feed AND c.snapshot_file = f.file_name
+WHERE f.feed IS NOT NULL"""
+
+LATEST_SNAPSHOT = f"""WITH {_FILES}
+SELECT feed, arg_max(file_name, (modified_at, file_name)) AS file_name, max(modified_at) AS modified_at
+FROM files WHERE feed IS NOT NULL GROUP BY feed ORDER BY feed"""
+
+_NAME_TIME = "strptime(regexp_extract({0}, '(\\d{{8}}_\\d{{6}})\\.parquet$', 1) || '+00', '%Y%m%d_%H%M%S%z')"
+
+LATE_SNAPSHOT_FILES = f"""WITH
+h AS (SELECT 'trip_updates' AS feed, snapshot_file, ingestion_ts FROM trip_feed
+      UNION ALL SELECT 'trip_updates', snapshot_file, "timestamp" FROM trip_feed_legacy
+      UNION ALL SELECT 'service_alerts', snapshot_file, ingestion_ts FROM alert_feed),
+f AS (SELECT feed, snapshot_file, min(ingestion_ts) AS header_time,
+             {_NAME_TIME.format('snapshot_file')} AS name_time FROM h GROUP BY 1, 2)
+SELECT feed, snapshot_file AS file_name, name_time, header_time,
+       CAST(floor((epoch_us(name_time) - epoch_us(header_time)) / 1e6) AS BIGINT) AS lag_s
+FROM f WHERE floor((epoch_us(name_time) - epoch_us(header_time)) / 1e6) > 3600"""
+
+SNAPSHOT_GAPS = f"""WITH {_FILES},
+t AS (SELECT file_name, {_NAME_TIME.format('file_name')} AS name_time FROM files WHERE feed = 'trip_updates'),
+p AS (SELECT lag(file_name) OVER w AS prev_file, file_name AS next_file,
+             CAST((epoch_us(name_time) - epoch_us(lag(name_time) OVER w)) / 1000000 AS BIGINT) AS gap_s
+      FROM t WINDOW w AS (ORDER BY name_time, file_name))
+SELECT prev_file, next_file, gap_s FROM p WHERE gap_s > 1800 ORDER BY prev_file"""
