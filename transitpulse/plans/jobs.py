@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.operators import alerts, dashboard, files, sketches, snapshot, trends, trip_state
+from transitpulse.operators import (alerts, dashboard, files, network, sketches, snapshot, trends,
+                                     trip_state)
 from transitpulse.operators.conform import union_snapshots
 from transitpulse.session import use_utc
 from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
@@ -305,3 +306,19 @@ def late_snapshot_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return files.snapshot_gaps(feed_files(spark, base_dir))
+
+
+# Stop network.
+
+def stop_adjacency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.stop_adjacency(trip_state.deduplicated_trip_updates(_trips(spark, base_dir)))
+
+
+def stop_network_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.stop_network_components(spark, stop_adjacency_job(spark, base_dir))
+
+
+def fastest_travel_times_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips = _trips(spark, base_dir)
+    adjacency = network.stop_adjacency(trip_state.deduplicated_trip_updates(trips))
+    return network.fastest_travel_times(spark, adjacency, network.busiest_stop(trips))

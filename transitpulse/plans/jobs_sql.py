@@ -408,3 +408,12 @@ p AS (SELECT lag(file_name) OVER w AS prev_file, file_name AS next_file,
              CAST((epoch_us(name_time) - epoch_us(lag(name_time) OVER w)) / 1000000 AS BIGINT) AS gap_s
       FROM t WINDOW w AS (ORDER BY name_time, file_name))
 SELECT prev_file, next_file, gap_s FROM p WHERE gap_s > 1800 ORDER BY prev_file"""
+
+STOP_ADJACENCY = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT DISTINCT * FROM trips),
+r AS (SELECT * FROM d WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence > 0)
+SELECT a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, count(*) AS observations,
+       avg((epoch_us(b.arrival_time) - epoch_us(a.departure_time)) / 1e6) AS mean_travel_s
+FROM r a JOIN r b ON a.trip_id = b.trip_id AND a.ingestion_ts = b.ingestion_ts
+ AND b.stop_sequence = a.stop_sequence + 1
+GROUP BY 1, 2 ORDER BY 1, 2"""
