@@ -9,6 +9,7 @@ report with the standard parameters of the nightly run.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from transitpulse.operators import (alerts, dashboard, files, network, sketches, snapshot, trends,
                                      trip_state)
 from transitpulse.operators.conform import union_snapshots
-from transitpulse.session import use_utc
+from transitpulse.plans import rollup, state_merge, warehouse
+from transitpulse.schemas import TRIP_FILE_PATTERN
+from transitpulse.session import scratch_path, use_utc
 from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
                                         read_table)
 
@@ -322,3 +325,65 @@ def fastest_travel_times_job(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = _trips(spark, base_dir)
     adjacency = network.stop_adjacency(trip_state.deduplicated_trip_updates(trips))
     return network.fastest_travel_times(spark, adjacency, network.busiest_stop(trips))
+
+
+# Warehouse jobs. Each writes below a new folder of the shared checkpoint root.
+
+def _raw_trip_frames(spark: SparkSession, base_dir: str):
+    use_utc(spark)
+    return [read_table(spark, base_dir, t) for t in TRIP_TABLES]
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return scratch_path(spark, "warehouse")
+
+
+def load_trip_updates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return warehouse.load_trip_updates(spark, _raw_trip_frames(spark, base_dir), _warehouse(spark))
+
+
+def load_service_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return warehouse.load_service_alerts(spark, [_alerts_raw(spark, base_dir)], _warehouse(spark))
+
+
+def full_warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return warehouse.full_warehouse_load(spark, _raw_trip_frames(spark, base_dir), [_alerts_raw(spark, base_dir)],
+                                         feed_files(spark, base_dir), _warehouse(spark), report=None)
+
+
+def partitioned_write_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return warehouse.partitioned_write(spark, _trips(spark, base_dir), _alerts(spark, base_dir), _warehouse(spark))
+
+
+RETENTION_DAYS = 90
+
+
+def retention_purge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    place = _warehouse(spark)
+    warehouse.load_trip_updates(spark, _raw_trip_frames(spark, base_dir), place)
+    return warehouse.retention_purge(spark, place, REPORT_AS_OF, RETENTION_DAYS)
+
+
+def daily_kpi_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the rollup from the partitioned trip table, one refresh per collector format.
+
+    The second refresh touches only the dates of the rows it brings, which is
+    how late-arriving files are folded in.
+    """
+    place = _warehouse(spark)
+    trips = warehouse.load_trip_updates(spark, _raw_trip_frames(spark, base_dir), place)
+    table = warehouse.read_trip_table(spark, place)
+    rollup_dir = os.path.join(place, "daily_kpis")
+    first, second = [conformed_trips(spark, base_dir, tables=[t]) for t in TRIP_TABLES]
+    rollup.refresh_daily_kpis(spark, table, rollup_dir, rollup.changed_dates(first))
+    return rollup.refresh_daily_kpis(spark, table, rollup_dir, rollup.changed_dates(second))
+
+
+MERGE_BATCH_FILES = 64
+
+
+def trip_stop_state_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = _trips(spark, base_dir, keep=("snapshot_file",))
+    state_dir = os.path.join(_warehouse(spark), "trip_stop_state")
+    return state_merge.merge_snapshots(spark, rows, feed_files(spark, base_dir), state_dir,
+                                       TRIP_FILE_PATTERN, MERGE_BATCH_FILES)

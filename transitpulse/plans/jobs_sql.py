@@ -417,3 +417,38 @@ SELECT a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, count(*) AS observati
 FROM r a JOIN r b ON a.trip_id = b.trip_id AND a.ingestion_ts = b.ingestion_ts
  AND b.stop_sequence = a.stop_sequence + 1
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+LOAD_TRIP_UPDATES = f"WITH {CONFORMED_TRIPS} SELECT * FROM trips"
+
+LOAD_SERVICE_ALERTS = """
+SELECT ingestion_ts, alert_id, cause, effect, header_text, description_text, affected_routes, affected_stops,
+       active_period_start, active_period_end FROM alert_feed"""
+
+FULL_WAREHOUSE_LOAD = f"""WITH {CONFORMED_TRIPS}
+SELECT 'trip_updates' AS table_name,
+       (SELECT count(*) FROM feed_files
+        WHERE regexp_full_match(file_name, 'metro_trip_updates_.*\\.parquet')) AS files,
+       (SELECT count(*) FROM trips) AS records
+UNION ALL
+SELECT 'service_alerts',
+       (SELECT count(*) FROM feed_files
+        WHERE regexp_full_match(file_name, 'metro_service_alerts_.*\\.parquet')),
+       (SELECT count(*) FROM alert_feed)"""
+
+PARTITIONED_WRITE = f"""WITH {CONFORMED_TRIPS}
+SELECT *, CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE) AS ingestion_date FROM trips"""
+
+RETENTION_PURGE = f"""WITH {CONFORMED_TRIPS}
+SELECT * FROM trips WHERE ingestion_ts >= TIMESTAMPTZ '2026-07-31 00:00:00+00'"""
+
+DAILY_KPI_ROLLUP = f"""WITH {CONFORMED_TRIPS}
+SELECT {_DAY} AS service_date, count(*) AS records, count(DISTINCT trip_id) AS unique_trips,
+       count(DISTINCT route_id) AS active_routes, count(DISTINCT stop_id) AS stops_tracked,
+       {ON_TIME_PCT} AS on_time_pct, coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes,
+       {MAX_MIN} AS max_delay_minutes
+FROM trips GROUP BY 1 ORDER BY 1"""
+
+TRIP_STOP_STATE_MERGE = f"""WITH {_LATEST_PREDICTIONS}
+SELECT trip_id, stop_id, route_id, stop_sequence, arrival_delay, arrival_time, departure_delay, departure_time,
+       last_report_ts
+FROM lp"""
