@@ -55,3 +55,43 @@ ALERT_FILE_GLOB = "metro_service_alerts_*.parquet"
 
 TRIP_TABLE = "trip_updates"
 ALERT_TABLE = "service_alerts"
+
+# Raw column layouts of the collectors, as a file stream must declare them up front.
+TRIP_FEED_RAW = T.StructType([
+    T.StructField("ingestion_ts", T.TimestampType()),
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("stop_id", T.StringType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+    T.StructField("arrival_delay", T.IntegerType()),
+    T.StructField("arrival_time", T.TimestampType()),
+    T.StructField("departure_delay", T.IntegerType()),
+    T.StructField("departure_time", T.TimestampType()),
+    T.StructField("schedule_relationship", T.IntegerType()),
+    T.StructField("vehicle_label", T.StringType()),
+])
+TRIP_FEED_LEGACY_RAW = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("stop_id", T.StringType()),
+    T.StructField("arrival_delay", T.DoubleType()),
+    T.StructField("arrival_time", T.TimestampType()),
+    T.StructField("departure_delay", T.DoubleType()),
+])
+ALERT_FEED_RAW = T.StructType([
+    T.StructField("file_row", T.IntegerType()),
+    T.StructField("ingestion_ts", T.TimestampType()),
+    T.StructField("alert_id", T.StringType()),
+    T.StructField("cause", T.IntegerType()),
+    T.StructField("effect", T.IntegerType()),
+    T.StructField("header_text", T.StringType()),
+    T.StructField("description_text", T.StringType()),
+    T.StructField("affected_routes", T.StringType()),
+    T.StructField("affected_stops", T.StringType()),
+    T.StructField("active_period_start", T.TimestampType()),
+    T.StructField("active_period_end", T.TimestampType()),
+])
+# Landing folders hold one sub-folder per collector format: format=<name>/.
+TRIP_FORMATS = {"current": TRIP_FEED_RAW, "legacy": TRIP_FEED_LEGACY_RAW}
+ALERT_FORMATS = {"current": ALERT_FEED_RAW}
