@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from transitpulse.operators import (alerts, dashboard, files, network, sketches, snapshot, trends,
                                      trip_state)
 from transitpulse.operators.conform import union_snapshots
-from transitpulse.plans import rollup, state_merge, warehouse
+from transitpulse.models import delay_model, stop_clusters
+from transitpulse.plans import pages, rollup, state_merge, warehouse
 from transitpulse.schemas import TRIP_FILE_PATTERN
 from transitpulse.session import scratch_path, use_utc
 from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
@@ -387,3 +388,28 @@ def trip_stop_state_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     state_dir = os.path.join(_warehouse(spark), "trip_stop_state")
     return state_merge.merge_snapshots(spark, rows, feed_files(spark, base_dir), state_dir,
                                        TRIP_FILE_PATTERN, MERGE_BATCH_FILES)
+
+
+# Models.
+
+MODEL_SPLIT_AT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
+
+
+def delay_prediction_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    model_path = os.path.join(scratch_path(spark, "models"), "delay_gbt")
+    return delay_model.evaluate_delay_model(_trips(spark, base_dir), MODEL_SPLIT_AT, model_path)
+
+
+def stop_delay_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stop_clusters.stop_delay_clusters(_trips(spark, base_dir))
+
+
+# Composite pages.
+
+def dashboard_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.monitoring_page(_trips(spark, base_dir), REPORT_AS_OF, DRILLDOWN_ROUTE, LOOKBACK_DAYS)
+
+
+def explorer_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.explorer_report(_trips(spark, base_dir, keep=("snapshot_file",)), _alerts_raw(spark, base_dir),
+                                 feed_files(spark, base_dir))
