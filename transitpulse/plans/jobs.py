@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from transitpulse.operators import (alerts, dashboard, files, network, sketches, snapshot, trends,
                                      trip_state)
+from transitpulse.operators import conform as conform_ops
 from transitpulse.operators.conform import union_snapshots
 from transitpulse.models import delay_model, stop_clusters
 from transitpulse.plans import pages, rollup, state_merge, warehouse
-from transitpulse.schemas import TRIP_FILE_PATTERN
+from transitpulse.schemas import TRIP_DEFAULTS, TRIP_FILE_PATTERN, TRIP_UPDATES
+from transitpulse.sources import scan
 from transitpulse.session import scratch_path, use_utc
 from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
                                         read_table)
@@ -413,3 +415,61 @@ def dashboard_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def explorer_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.explorer_report(_trips(spark, base_dir, keep=("snapshot_file",)), _alerts_raw(spark, base_dir),
                                  feed_files(spark, base_dir))
+
+
+# Conformance steps, each applied to the older collector's table, whose
+# schema differs most from the warehouse table.
+
+_LOAD_TS = dt.datetime(2026, 10, 29, tzinfo=dt.timezone.utc)
+
+
+def _legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, base_dir, "trip_feed_legacy")
+
+
+def resolve_ingestion_ts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conform_ops.resolve_ingestion_ts(_legacy(spark, base_dir), _LOAD_TS)
+
+
+def fill_default_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conform_ops.fill_default_columns(_legacy(spark, base_dir), TRIP_DEFAULTS)
+
+
+def fill_missing_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = conform_ops.fill_default_columns(conform_ops.resolve_ingestion_ts(_legacy(spark, base_dir)), TRIP_DEFAULTS)
+    return conform_ops.fill_missing_columns(df, TRIP_UPDATES)
+
+
+def project_canonical_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conform_ops.project_canonical(fill_missing_columns_job(spark, base_dir), TRIP_UPDATES)
+
+
+def enforce_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conform_ops.enforce_schema(project_canonical_job(spark, base_dir), TRIP_UPDATES)
+
+
+def union_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return conform_ops.union_snapshots(
+        [conform_ops.conform(read_table(spark, base_dir, t), TRIP_UPDATES, TRIP_DEFAULTS, _LOAD_TS)
+         for t in TRIP_TABLES])
+
+
+def scan_feed_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan the trip tables of ``base_dir`` as raw files, grouped by their own schemas."""
+    use_utc(spark)
+    return scan.scan_feed_files(spark, base_dir, "trip_feed*.parquet", TRIP_UPDATES, TRIP_DEFAULTS, _LOAD_TS)
+
+
+def reset_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load both tables, reset them, and report the rows each holds afterwards (none)."""
+    place = _warehouse(spark)
+    warehouse.full_warehouse_load(spark, _raw_trip_frames(spark, base_dir), [_alerts_raw(spark, base_dir)],
+                                  feed_files(spark, base_dir), place, report=None)
+    warehouse.reset_tables(spark, place)
+    return (warehouse.read_trip_table(spark, place).agg(F.count(F.lit(1)).alias("records"))
+            .withColumn("table_name", F.lit("trip_updates"))
+            .unionByName(warehouse.read_alert_table(spark, place).agg(F.count(F.lit(1)).alias("records"))
+                         .withColumn("table_name", F.lit("service_alerts")))
+            .select("table_name", "records"))

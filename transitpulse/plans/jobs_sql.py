@@ -452,3 +452,19 @@ TRIP_STOP_STATE_MERGE = f"""WITH {_LATEST_PREDICTIONS}
 SELECT trip_id, stop_id, route_id, stop_sequence, arrival_delay, arrival_time, departure_delay, departure_time,
        last_report_ts
 FROM lp"""
+
+PROJECT_CANONICAL = """
+SELECT "timestamp" AS ingestion_ts, trip_id, route_id, stop_id, 0 AS stop_sequence, arrival_delay, arrival_time,
+       departure_delay, CAST(NULL AS TIMESTAMPTZ) AS departure_time, 0 AS schedule_relationship
+FROM trip_feed_legacy"""
+
+ENFORCE_SCHEMA = """
+SELECT "timestamp" AS ingestion_ts, trip_id, route_id, stop_id, 0 AS stop_sequence,
+       CAST(CASE WHEN isnan(arrival_delay) THEN NULL ELSE round_even(arrival_delay, 0) END AS INTEGER) AS arrival_delay,
+       arrival_time,
+       CAST(CASE WHEN isnan(departure_delay) THEN NULL ELSE round_even(departure_delay, 0) END AS INTEGER)
+         AS departure_delay,
+       CAST(NULL AS TIMESTAMPTZ) AS departure_time, 0 AS schedule_relationship
+FROM trip_feed_legacy"""
+
+RESET_TABLES = "SELECT 'trip_updates' AS table_name, 0 AS records UNION ALL SELECT 'service_alerts', 0"
