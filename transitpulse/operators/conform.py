@@ -82,11 +82,15 @@ def _to_timestamp(c: Column, source: T.DataType) -> Column:
     return c.cast("timestamp")
 
 
-def enforce_schema(df: DataFrame, schema: T.StructType, keep: Iterable[str] = ()) -> DataFrame:
-    """Cast every table column to its type and fail on a NULL in a required column.
+def enforce_schema(df: DataFrame, schema: T.StructType, keep: Iterable[str] = (),
+                   validate: bool = True) -> DataFrame:
+    """Cast every table column to its type and, with ``validate``, fail on a NULL in a required column.
 
     A failure raises inside the job, so a write that includes this projection
-    never commits rows that break the schema.
+    never commits rows that break the schema. The check wraps the column in
+    an expression Catalyst cannot push into the scan, so readers of rows
+    that were validated when they were loaded pass ``validate=False`` and
+    keep their time filters pushed down to Parquet.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -101,21 +105,21 @@ def enforce_schema(df: DataFrame, schema: T.StructType, keep: Iterable[str] = ()
             c = F.when(F.isnan(c), F.lit(None)).otherwise(F.bround(c, 0)).cast("int")
         else:
             c = c.cast(field.dataType)
-        if not field.nullable:
+        if validate and not field.nullable:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL {field.name} in a required column"))).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object],
-            load_ts: dt.datetime | None = None, keep: Iterable[str] = ()) -> DataFrame:
+            load_ts: dt.datetime | None = None, keep: Iterable[str] = (), validate: bool = True) -> DataFrame:
     """All conformance steps in order: time column, defaults, NULL columns, projection, types."""
     keep = tuple(keep)
     out = resolve_ingestion_ts(df, load_ts)
     out = fill_default_columns(out, defaults)
     out = fill_missing_columns(out, schema)
     out = project_canonical(out, schema, keep)
-    return enforce_schema(out, schema, keep)
+    return enforce_schema(out, schema, keep, validate)
 
 
 def union_snapshots(frames: Iterable[DataFrame]) -> DataFrame:

@@ -109,10 +109,13 @@ def merge_snapshots(spark: SparkSession, rows: DataFrame, listing: DataFrame, ta
     todo = todo.checkpoint(eager=True)
     # Batch numbers only (files / batch_files of them), never data rows.
     batches = [r["batch"] for r in todo.select("batch").distinct().orderBy("batch").collect()]
+    if not batches:
+        return current_state(state)
     # Tag every pending row with its batch once; each merge step then reads one partition.
     staged = scratch_path(spark, "merge-input")
-    rows.join(todo, "snapshot_file").write.partitionBy("batch").parquet(staged)
-    tagged = spark.read.parquet(staged)
+    pending = rows.join(todo, "snapshot_file")
+    pending.write.partitionBy("batch").parquet(staged)
+    tagged = spark.read.schema(pending.schema).parquet(staged)
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:
             break

@@ -38,20 +38,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def conformed_trips(spark: SparkSession, base_dir: str, keep: Iterable[str] = (),
                     load_ts: dt.datetime | None = None,
                     tables: Iterable[str] = TRIP_TABLES) -> DataFrame:
-    """All trip rows of both collector formats, conformed to ``trip_updates``.
+    """All trip rows of both collector formats, conformed to ``trip_updates``, for reporting.
 
     ``keep`` carries raw columns such as ``snapshot_file`` next to the ten
-    table columns.
+    table columns. Rejecting a NULL ``ingestion_ts`` is the load's job; here
+    the time column stays a bare column so report time filters reach the
+    Parquet scan.
     """
-    frames = [conform(read_table(spark, base_dir, t), TRIP_UPDATES, TRIP_DEFAULTS, load_ts, keep)
+    frames = [conform(read_table(spark, base_dir, t), TRIP_UPDATES, TRIP_DEFAULTS, load_ts, keep, validate=False)
               for t in tables]
     return union_snapshots(frames)
 
 
 def conformed_alerts(spark: SparkSession, base_dir: str, keep: Iterable[str] = (),
                      load_ts: dt.datetime | None = None) -> DataFrame:
-    """All alert rows, conformed to ``service_alerts``."""
-    frames = [conform(read_table(spark, base_dir, t), SERVICE_ALERTS, ALERT_DEFAULTS, load_ts, keep)
+    """All alert rows, conformed to ``service_alerts``, for reporting (see ``conformed_trips``)."""
+    frames = [conform(read_table(spark, base_dir, t), SERVICE_ALERTS, ALERT_DEFAULTS, load_ts, keep, validate=False)
               for t in ALERT_TABLES]
     return union_snapshots(frames)
 
