@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # INT96 timestamps carry no min/max statistics; micros keep row-group skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Target size of shuffle partitions and of rebalanced write tasks (one output file each).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
