@@ -1,7 +1,12 @@
-"""Every report job equals its reference SQL, run by DuckDB over the same raw tables."""
+"""Every report job equals its reference SQL, run by DuckDB over the same raw tables.
+
+The second set runs on a small copy of the tables with NULLs, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same, duck_rows
@@ -57,6 +62,7 @@ PAIRS = [
     (jobs.bunching_events_job, jobs_sql.BUNCHING_EVENTS),
     (jobs.load_audit_job, jobs_sql.LOAD_AUDIT),
     (jobs.latest_snapshot_job, jobs_sql.LATEST_SNAPSHOT),
+    (jobs.duplicate_snapshot_files_job, jobs_sql.DUPLICATE_SNAPSHOT_FILES),
     (jobs.late_snapshot_files_job, jobs_sql.LATE_SNAPSHOT_FILES),
     (jobs.snapshot_gaps_job, jobs_sql.SNAPSHOT_GAPS),
     (jobs.stop_adjacency_job, jobs_sql.STOP_ADJACENCY),
@@ -87,8 +93,7 @@ def test_job_matches_reference_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), duck_rows(sf_small, sql), ordered=job in ORDERED)
 
 
-@pytest.mark.parametrize("job,sql", PAIRS[:12], ids=[j.__name__ for j, _ in PAIRS[:12]])
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
 def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
-    import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), duck_rows(odd, sql), ordered=job in ORDERED)

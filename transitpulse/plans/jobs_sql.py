@@ -468,3 +468,24 @@ SELECT "timestamp" AS ingestion_ts, trip_id, route_id, stop_id, 0 AS stop_sequen
 FROM trip_feed_legacy"""
 
 RESET_TABLES = "SELECT 'trip_updates' AS table_name, 0 AS records UNION ALL SELECT 'service_alerts', 0"
+
+DUPLICATE_SNAPSHOT_FILES = """
+WITH t AS (
+  SELECT 'trip_updates' AS feed, snapshot_file,
+         CAST(ROW(ingestion_ts, trip_id, route_id, stop_id, stop_sequence, arrival_delay, arrival_time,
+                  departure_delay, departure_time, schedule_relationship, vehicle_label) AS VARCHAR) AS r
+  FROM trip_feed
+  UNION ALL
+  SELECT 'trip_updates_legacy', snapshot_file,
+         CAST(ROW("timestamp", trip_id, route_id, stop_id, arrival_delay, arrival_time, departure_delay) AS VARCHAR)
+  FROM trip_feed_legacy
+  UNION ALL
+  SELECT 'service_alerts', snapshot_file,
+         CAST(ROW(file_row, ingestion_ts, alert_id, cause, effect, header_text, description_text, affected_routes,
+                  affected_stops, active_period_start, active_period_end) AS VARCHAR)
+  FROM alert_feed),
+f AS (SELECT feed, snapshot_file, count(*) AS records, string_agg(r, chr(1) ORDER BY r) AS body
+      FROM t GROUP BY 1, 2),
+g AS (SELECT *, min(snapshot_file) OVER (PARTITION BY feed, body) AS first FROM f)
+SELECT snapshot_file AS file_name, first AS duplicate_of, records FROM g WHERE snapshot_file <> first
+ORDER BY 1"""
