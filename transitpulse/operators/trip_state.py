@@ -38,8 +38,10 @@ def latest_stop_predictions(t: DataFrame) -> DataFrame:
     """Latest report per (trip, stop), with how often the pair was reported.
 
     Needs ``snapshot_file``. The winner has the greatest ``ingestion_ts``, then
-    ``snapshot_file``, then the greatest values; a late file with older header
-    times never wins.
+    ``snapshot_file``, then the greatest (arrival time, arrival delay,
+    departure time, departure delay, stop sequence) and finally the greatest
+    ``route_id``, NULL lowest, so a full tie is still decided the same way on
+    every run. A late file with older header times never wins.
     """
     latest = F.max(F.struct(prediction_rank().alias("rank"),
                             *[F.col(c) for c in STATE_COLUMNS])).alias("m")

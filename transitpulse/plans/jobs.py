@@ -382,7 +382,7 @@ def daily_kpi_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.refresh_daily_kpis(spark, table, rollup_dir, rollup.changed_dates(second))
 
 
-MERGE_BATCH_FILES = 64
+MERGE_BATCH_FILES = 512
 
 
 def trip_stop_state_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:

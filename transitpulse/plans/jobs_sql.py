@@ -336,7 +336,7 @@ lp AS (
   QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id
       ORDER BY ingestion_ts DESC, snapshot_file DESC, arrival_time DESC NULLS LAST,
                arrival_delay DESC NULLS LAST, departure_time DESC NULLS LAST,
-               departure_delay DESC NULLS LAST, stop_sequence DESC NULLS LAST) = 1
+               departure_delay DESC NULLS LAST, stop_sequence DESC NULLS LAST, route_id DESC NULLS LAST) = 1
 )"""
 
 LATEST_STOP_PREDICTIONS = f"WITH {_LATEST_PREDICTIONS} SELECT * FROM lp"
