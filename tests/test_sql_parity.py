@@ -60,6 +60,8 @@ PAIRS = [
     (jobs.trip_outcomes_job, jobs_sql.TRIP_OUTCOMES),
     (jobs.headway_by_stop_job, jobs_sql.HEADWAY_BY_STOP),
     (jobs.bunching_events_job, jobs_sql.BUNCHING_EVENTS),
+    (jobs.route_headway_regularity_job, jobs_sql.ROUTE_HEADWAY_REGULARITY),
+    (jobs.alert_coverage_gaps_job, jobs_sql.ALERT_COVERAGE_GAPS),
     (jobs.load_audit_job, jobs_sql.LOAD_AUDIT),
     (jobs.latest_snapshot_job, jobs_sql.LATEST_SNAPSHOT),
     (jobs.duplicate_snapshot_files_job, jobs_sql.DUPLICATE_SNAPSHOT_FILES),

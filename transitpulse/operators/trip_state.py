@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.measures import DELAY
-from transitpulse.functions.timeparts import date_of, seconds_between
+from transitpulse.functions.timeparts import date_of, hour_of, seconds_between
 from transitpulse.schemas import TRIP_COLUMNS
 
 # Tie-break order after ingestion_ts and snapshot_file; NULL sorts lowest in a struct.
@@ -105,3 +105,20 @@ def bunching_events(latest: DataFrame, max_gap_s: int = 60, tz: str = "UTC") ->
             .filter(F.col("headway_s") < max_gap_s)
             .select("route_id", "stop_id", "first_trip", F.col("trip_id").alias("second_trip"),
                     F.col("arrival_time").alias("second_arrival"), "headway_s"))
+
+
+def route_headway_regularity(latest: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Headway regularity per route and hour of arrival: mean, spread and coefficient of variation.
+
+    Uses the consecutive arrivals of ``headway_by_stop``, grouped by the hour
+    of the later arrival. A coefficient of variation near 0 means evenly
+    spaced service; NULL when the mean headway is 0.
+    """
+    pairs = _consecutive_arrivals(latest, tz)
+    return (pairs.groupBy("route_id", hour_of("arrival_time", tz).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("headways"),
+                 F.avg("headway_s").alias("mean_headway_s"),
+                 F.stddev_pop("headway_s").alias("stddev_headway_s"))
+            .withColumn("cv", F.try_divide(F.col("stddev_headway_s"),
+                                           F.nullif(F.col("mean_headway_s"), F.lit(0.0))))
+            .orderBy("route_id", "hour"))

@@ -473,3 +473,15 @@ def reset_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(warehouse.read_alert_table(spark, place).agg(F.count(F.lit(1)).alias("records"))
                          .withColumn("table_name", F.lit("service_alerts")))
             .select("table_name", "records"))
+
+
+# Further domain reports.
+
+def route_headway_regularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = trip_state.latest_stop_predictions(_trips(spark, base_dir, keep=("snapshot_file",)))
+    return trip_state.route_headway_regularity(latest)
+
+
+def alert_coverage_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    anomalies = trends.route_delay_anomaly_days(_trips(spark, base_dir))
+    return alerts.alert_coverage_gaps(anomalies, _alerts_raw(spark, base_dir))

@@ -489,3 +489,27 @@ f AS (SELECT feed, snapshot_file, count(*) AS records, string_agg(r, chr(1) ORDE
 g AS (SELECT *, min(snapshot_file) OVER (PARTITION BY feed, body) AS first FROM f)
 SELECT snapshot_file AS file_name, first AS duplicate_of, records FROM g WHERE snapshot_file <> first
 ORDER BY 1"""
+
+ROUTE_HEADWAY_REGULARITY = _PAIRS + """
+SELECT route_id, CAST(hour(second_arrival AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS headways,
+       avg(headway_s) AS mean_headway_s, stddev_pop(headway_s) AS stddev_headway_s,
+       stddev_pop(headway_s) / nullif(avg(headway_s), 0) AS cv
+FROM h GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ALERT_COVERAGE_GAPS = f"""WITH {CONFORMED_TRIPS},
+d AS (SELECT route_id, {_DAY} AS service_date, avg(arrival_delay) AS day_mean_s
+      FROM trips WHERE route_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, avg(day_mean_s) OVER (PARTITION BY route_id) AS route_mean_s,
+             stddev_pop(day_mean_s) OVER (PARTITION BY route_id) AS sigma,
+             count(*) OVER (PARTITION BY route_id) AS days FROM d),
+an AS (SELECT route_id, service_date, day_mean_s, (day_mean_s - route_mean_s) / sigma AS z
+       FROM s WHERE days >= 7 AND sigma > 0 AND (day_mean_s - route_mean_s) / sigma >= 3),
+tok AS (SELECT active_period_start AS ps, active_period_end AS pe, unnest(string_split(affected_routes, ',')) AS tok
+        FROM alert_feed WHERE affected_routes IS NOT NULL),
+named AS (SELECT ps, pe, {_TOKENS} AS route_id FROM tok)
+SELECT an.* FROM an
+WHERE NOT EXISTS (
+  SELECT 1 FROM named n WHERE n.route_id = an.route_id AND n.route_id <> ''
+    AND (n.ps IS NULL OR n.ps < CAST(an.service_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')
+    AND (n.pe IS NULL OR n.pe > CAST(an.service_date AS TIMESTAMP) AT TIME ZONE 'UTC'))
+ORDER BY 1, 2"""

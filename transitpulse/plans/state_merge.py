@@ -24,8 +24,6 @@ from transitpulse.plans import tables
 from transitpulse.session import ensure_checkpoint_dir, scratch_path
 
 KEY = ("trip_id", "stop_id")
-RANK_FIELDS = ("ingestion_ts", "snapshot_file", "arrival_time", "arrival_delay",
-               "departure_time", "departure_delay", "stop_sequence")
 STATE_SCHEMA = T.StructType([
     T.StructField("trip_id", T.StringType()),
     T.StructField("stop_id", T.StringType()),
