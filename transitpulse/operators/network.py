@@ -8,7 +8,7 @@ and a lost executor recomputes one step, not the whole loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.timeparts import exact_seconds_between
@@ -21,19 +21,30 @@ def stop_adjacency(dedup: DataFrame) -> DataFrame:
     """Observed (from stop, to stop) pairs: count and mean running time in seconds.
 
     A pair is two rows of the same trip and header time whose stop sequence
-    differs by one. The self-join keys are (trip, header time, position), so a
-    join key holds the stops of one trip in one snapshot and never grows.
+    differs by one; every such pair counts, so two rows at one position pair
+    with each row at the next. The deduplicated rows (already collapsed
+    map-side) are shuffled once by (trip, header time). Within that
+    partitioning, rows are gathered per position (a handful at most), each
+    position meets the next with ``lead``, and the two small row lists are
+    crossed. This is the self-join's result with one shuffle instead of two,
+    and every group is one trip in one snapshot, whatever the data size.
     """
-    rows = dedup.filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
-                        & (F.col("stop_sequence") > 0))
-    a = rows.select("trip_id", "ingestion_ts", F.col("stop_sequence").alias("seq"),
-                    F.col("stop_id").alias("from_stop_id"), F.col("departure_time").alias("dep"))
-    b = rows.select("trip_id", "ingestion_ts", (F.col("stop_sequence") - 1).alias("seq"),
-                    F.col("stop_id").alias("to_stop_id"), F.col("arrival_time").alias("arr"))
-    travel = F.when(F.col("dep").isNotNull() & F.col("arr").isNotNull(),
-                    exact_seconds_between("arr", "dep"))
-    return (a.join(b, ["trip_id", "ingestion_ts", "seq"])
-            .groupBy("from_stop_id", "to_stop_id")
+    rows = (dedup.filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
+                         & (F.col("stop_sequence") > 0))
+            .select("trip_id", "ingestion_ts", "stop_sequence",
+                    F.struct("stop_id", "arrival_time", "departure_time").alias("r"))
+            .repartition("trip_id", "ingestion_ts"))
+    at_position = rows.groupBy("trip_id", "ingestion_ts", "stop_sequence").agg(F.collect_list("r").alias("rs"))
+    w = Window.partitionBy("trip_id", "ingestion_ts").orderBy("stop_sequence")
+    steps = (at_position.select("stop_sequence", "rs",
+                                F.lead("stop_sequence").over(w).alias("next_sequence"),
+                                F.lead("rs").over(w).alias("next_rs"))
+             .filter(F.col("next_sequence") == F.col("stop_sequence") + 1))
+    pairs = (steps.select(F.explode("rs").alias("a"), "next_rs")
+             .select("a", F.explode("next_rs").alias("b")))
+    dep, arr = F.col("a.departure_time"), F.col("b.arrival_time")
+    travel = F.when(dep.isNotNull() & arr.isNotNull(), exact_seconds_between(arr, dep))
+    return (pairs.groupBy(F.col("a.stop_id").alias("from_stop_id"), F.col("b.stop_id").alias("to_stop_id"))
             .agg(F.count(F.lit(1)).alias("observations"), F.avg(travel).alias("mean_travel_s"))
             .orderBy("from_stop_id", "to_stop_id"))
 
