@@ -350,8 +350,9 @@ def load_service_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh of both tables; prints the files found per feed and the rows of each file."""
     return warehouse.full_warehouse_load(spark, _raw_trip_frames(spark, base_dir), [_alerts_raw(spark, base_dir)],
-                                         feed_files(spark, base_dir), _warehouse(spark), report=None)
+                                         feed_files(spark, base_dir), _warehouse(spark), report=print)
 
 
 def partitioned_write_job(spark: SparkSession, base_dir: str) -> DataFrame:

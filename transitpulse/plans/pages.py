@@ -46,14 +46,18 @@ def explorer_report(trips: DataFrame, alert_rows: DataFrame, listing: DataFrame)
     """The explorer run over the newest snapshot file of each feed (by modification time).
 
     ``trips`` are conformed trip rows and ``alert_rows`` raw alert rows, both
-    with ``snapshot_file``. The newest file names are a one-row-per-feed
-    table, so the semi-joins that pick their rows broadcast two rows.
+    with ``snapshot_file``. The newest file names are one row per feed; they
+    are fetched and used as literal filters, which reach the Parquet scans
+    (row groups of other files are skipped by their statistics).
     """
     newest = latest_snapshot(listing)
-    trip_file = newest.filter(F.col("feed") == TRIP_FEED).select(F.col("file_name").alias("snapshot_file"))
-    alert_file = newest.filter(F.col("feed") == ALERT_FEED).select(F.col("file_name").alias("snapshot_file"))
-    t = trips.join(F.broadcast(trip_file), "snapshot_file", "left_semi")
-    a = alert_rows.join(F.broadcast(alert_file), "snapshot_file", "left_semi")
+    names = {row["feed"]: row["file_name"] for row in newest.collect()}
+
+    def rows_of(df: DataFrame, feed: str) -> DataFrame:
+        name = names.get(feed)
+        return df.filter(F.col("snapshot_file") == F.lit(name)) if name is not None else df.limit(0)
+
+    t, a = rows_of(trips, TRIP_FEED), rows_of(alert_rows, ALERT_FEED)
     sections = [
         _section("latest_snapshot", newest, ["feed"]),
         _section("snapshot_profile", snapshot.snapshot_profile(t), [F.lit(1)]),
