@@ -99,8 +99,15 @@ def test_folder_scan_groups_files_by_schema(spark):
     got = sorted((r.trip_id, r.arrival_delay, r.stop_sequence) for r in rows.collect())
     assert got == [("t1", 5, 0), ("t2", 8, 0)]
     assert scan.scan_feed_files(spark, folder, "nothing_*.parquet", TRIP_UPDATES, TRIP_DEFAULTS) is None
+    stamp = T0.timestamp()
+    for i, name in enumerate(sorted(os.listdir(folder))):
+        os.utime(os.path.join(folder, name), (stamp + i, stamp + i))
+    # The older name gets the newest modification time and is the one picked.
+    os.utime(os.path.join(folder, "x_trip_updates_20260801_120000.parquet"), (stamp + 60, stamp + 60))
     newest = scan.newest_file(spark, folder, "x_trip_updates_*.parquet").collect()
-    assert len(newest) == 1
+    assert [os.path.basename(r.path) for r in newest] == ["x_trip_updates_20260801_120000.parquet"]
+    rows = scan.read_newest_snapshot(spark, folder, "x_trip_updates_*.parquet").collect()
+    assert [(r.trip_id, r.row_index) for r in rows] == [("t1", 0)]
 
 
 @pytest.fixture(scope="module")
