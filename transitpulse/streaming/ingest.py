@@ -40,7 +40,14 @@ def _sink(rows: DataFrame, table_dir: str, checkpoint_dir: str, available_now: b
 def start_trip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = 1, available_now: bool = True,
                       dedupe: bool = False) -> StreamingQuery:
-    """Start appending landed trip snapshots to ``trip_updates`` at ``table_dir``."""
+    """Start appending landed trip snapshots to ``trip_updates`` at ``table_dir``.
+
+    With ``dedupe`` the session's state store is switched to RocksDB, which
+    keeps the remembered rows on local disk instead of the executor heap.
+    The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
+    when the checkpoint is first created, so set it for the expected state
+    size before the first start.
+    """
     rows = landed_trips(spark, landing_dir, max_files_per_trigger, keep=()).select(*TRIP_COLUMNS)
     if dedupe:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
