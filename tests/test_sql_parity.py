@@ -31,6 +31,7 @@ PAIRS = [
     (jobs.active_trips_by_route_job, jobs_sql.ACTIVE_TRIPS_BY_ROUTE),
     (jobs.delay_stats_job, jobs_sql.DELAY_STATS),
     (jobs.punctuality_breakdown_job, jobs_sql.PUNCTUALITY_BREAKDOWN),
+    (jobs.route_delay_ranking_job, jobs_sql.ROUTE_DELAY_RANKING),
     (jobs.data_completeness_job, jobs_sql.DATA_COMPLETENESS),
     (jobs.system_summary_job, jobs_sql.SYSTEM_SUMMARY),
     (jobs.alert_count_job, jobs_sql.ALERT_COUNT),
@@ -75,6 +76,9 @@ PAIRS = [
     (jobs.retention_purge_job, jobs_sql.RETENTION_PURGE),
     (jobs.daily_kpi_rollup_job, jobs_sql.DAILY_KPI_ROLLUP),
     (jobs.trip_stop_state_merge_job, jobs_sql.TRIP_STOP_STATE_MERGE),
+    (jobs.resolve_ingestion_ts_job, jobs_sql.RESOLVE_INGESTION_TS),
+    (jobs.fill_default_columns_job, jobs_sql.FILL_DEFAULT_COLUMNS),
+    (jobs.fill_missing_columns_job, jobs_sql.FILL_MISSING_COLUMNS),
     (jobs.project_canonical_job, jobs_sql.PROJECT_CANONICAL),
     (jobs.enforce_schema_job, jobs_sql.ENFORCE_SCHEMA),
     (jobs.union_snapshots_job, jobs_sql.LOAD_TRIP_UPDATES),
@@ -86,7 +90,7 @@ PAIRS = [
 ORDERED = {jobs.route_on_time_job, jobs.top_delayed_routes_job, jobs.hourly_profile_job,
            jobs.delay_distribution_job, jobs.route_list_job, jobs.route_stop_detail_job,
            jobs.top_delayed_stops_job, jobs.avg_delay_by_route_job, jobs.hourly_ingest_volume_job,
-           jobs.active_trips_by_route_job, jobs.punctuality_breakdown_job, jobs.alerts_by_route_job,
+           jobs.active_trips_by_route_job, jobs.punctuality_breakdown_job, jobs.route_delay_ranking_job, jobs.alerts_by_route_job,
            jobs.alerts_by_stop_job, jobs.distinct_alerts_by_route_job, jobs.heavy_hitter_delay_stops_job}
 
 

@@ -513,3 +513,23 @@ WHERE NOT EXISTS (
     AND (n.ps IS NULL OR n.ps < CAST(an.service_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')
     AND (n.pe IS NULL OR n.pe > CAST(an.service_date AS TIMESTAMP) AT TIME ZONE 'UTC'))
 ORDER BY 1, 2"""
+
+RESOLVE_INGESTION_TS = """
+SELECT snapshot_file, "timestamp" AS ingestion_ts, trip_id, route_id, stop_id, arrival_delay, arrival_time,
+       departure_delay
+FROM trip_feed_legacy"""
+
+FILL_DEFAULT_COLUMNS = """
+SELECT *, 0 AS stop_sequence, 0 AS schedule_relationship FROM trip_feed_legacy"""
+
+FILL_MISSING_COLUMNS = """
+SELECT snapshot_file, "timestamp" AS ingestion_ts, trip_id, route_id, stop_id, arrival_delay, arrival_time,
+       departure_delay, 0 AS stop_sequence, 0 AS schedule_relationship, CAST(NULL AS TIMESTAMPTZ) AS departure_time
+FROM trip_feed_legacy"""
+
+ROUTE_DELAY_RANKING = f"""WITH {CONFORMED_TRIPS},
+r AS (SELECT route_id, round_even(avg(arrival_delay) * 100, 0) / 100 AS avg_delay_sec,
+             count(arrival_delay) AS num_stops
+      FROM trips WHERE route_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY route_id)
+SELECT route_id, avg_delay_sec, num_stops, avg_delay_sec / 60 AS avg_delay_min FROM r
+ORDER BY avg_delay_min DESC, route_id LIMIT 5"""
