@@ -51,17 +51,15 @@ def refresh_daily_kpis(spark: SparkSession, trips: DataFrame, rollup_dir: str,
                        dates: DataFrame | None = None) -> DataFrame:
     """Recompute the KPIs of ``dates`` (all dates when None) and upsert them into the rollup.
 
-    ``dates`` has one row per date (bounded by the calendar), so it is
-    broadcast; on a table partitioned by ``ingestion_date`` the semi-join
-    lets Spark prune every other date's files.
+    ``dates`` has one row per date, a set bounded by the calendar, so it is
+    fetched and applied as a literal filter: on a table partitioned by
+    ``ingestion_date`` Spark then reads only those dates' folders.
     """
     scope = trips
     if dates is not None:
-        day = date_of("ingestion_ts")
-        if "ingestion_date" in trips.columns:
-            day = F.col("ingestion_date")
-        scope = trips.join(F.broadcast(dates.select(F.col("service_date").alias("_d"))),
-                           day == F.col("_d"), "left_semi")
+        days = [row["service_date"] for row in dates.select("service_date").distinct().collect()]
+        day = F.col("ingestion_date") if "ingestion_date" in trips.columns else date_of("ingestion_ts")
+        scope = trips.filter(day.isin(days))
     fresh = daily_kpis(scope).select(*KPI_SCHEMA.names)
     old = tables.read_current(spark, rollup_dir, KPI_SCHEMA)
     kept = old.join(fresh.select("service_date"), "service_date", "left_anti")
