@@ -148,3 +148,21 @@ def test_percentiles_use_nearest_rank(spark):
     rows = [(T0, "T", "01", "S", d, T0) for d in range(1, 21)]
     got = trends.delay_percentiles_by_route(trips(spark, rows)).collect()[0]
     assert (got.n, got.p50_delay_s, got.p90_delay_s, got.p95_delay_s) == (20, 10, 18, 19)
+
+
+def test_reports_do_not_depend_on_the_session_zone(spark, sf_small):
+    from transitpulse.operators import files
+    from transitpulse.sources.feeds import conformed_trips, feed_files
+
+    def run():
+        trips = conformed_trips(spark, sf_small)
+        return (sorted(map(tuple, dashboard.hourly_ingest_volume(trips).collect())),
+                sorted(map(tuple, trends.daily_route_on_time(trips).collect())),
+                sorted(map(tuple, files.snapshot_gaps(feed_files(spark, sf_small)).collect())))
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        during = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == during

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from transitpulse.schemas import NAME_TIME_FORMAT, NAME_TIME_PATTERN
+
 
 def wall_clock(ts: Column | str, tz: str = "UTC") -> Column:
     """The local date-time of instant ``ts`` in zone ``tz`` (a TIMESTAMP_NTZ)."""
@@ -77,9 +79,7 @@ def as_utc(value: dt.datetime | str) -> dt.datetime:
 
 def name_time(file_name: Column | str) -> Column:
     """The ``YYYYMMDD_HHMMSS`` time in a snapshot file name, read as UTC; NULL if absent."""
-    from transitpulse.schemas import NAME_TIME_FORMAT, NAME_TIME_PATTERN
     col = F.col(file_name) if isinstance(file_name, str) else file_name
     text = F.regexp_extract(col, NAME_TIME_PATTERN, 1)
-    local = F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit(NAME_TIME_FORMAT))
-    # Parsed in the session zone; re-read the wall clock as UTC.
-    return F.to_utc_timestamp(local, F.current_timezone())
+    # An explicit UTC offset makes the parse independent of the session zone.
+    return F.try_to_timestamp(F.concat(F.nullif(text, F.lit("")), F.lit("Z")), F.lit(NAME_TIME_FORMAT + "X"))
