@@ -118,3 +118,20 @@ def snapshot_gaps(listing: DataFrame, min_gap_s: int = 1800) -> DataFrame:
                          seconds_between("name_time", F.col("_prev.name_time")).alias("gap_s"))
             .filter(F.col("gap_s") > min_gap_s)
             .orderBy("prev_file"))
+
+
+def global_ordinal(df: DataFrame, time_col: str, tie_col: str, name: str = "ordinal") -> DataFrame:
+    """Number rows 1, 2, ... in the global order (time, tie) without a single-partition window.
+
+    Rows are numbered within their day; each day then adds the number of rows
+    of all earlier days, a running sum over one row per day.
+    """
+    day = F.unix_date(date_of(time_col))
+    rows = df.withColumn("_day", day)
+    within = F.row_number().over(Window.partitionBy("_day").orderBy(time_col, tie_col))
+    per_day = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per day of history.
+    offsets = per_day.select("_day", (F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")).alias("_before"))
+    return (rows.withColumn("_within", within).join(offsets, "_day")
+            .withColumn(name, F.col("_before") + F.col("_within"))
+            .drop("_day", "_within", "_before"))

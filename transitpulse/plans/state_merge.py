@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitpulse.operators.files import global_ordinal
 from transitpulse.operators.trip_state import STATE_COLUMNS, prediction_rank
 from transitpulse.plans import tables
 from transitpulse.session import ensure_checkpoint_dir, scratch_path
@@ -44,14 +45,13 @@ DONE_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType())])
 def landing_batches(listing: DataFrame, file_pattern: str, batch_files: int) -> DataFrame:
     """``snapshot_file, batch`` for listed files matching ``file_pattern``, in landing order.
 
-    The listing has one row per file (metadata, not data rows); a single
-    ordered window over it numbers the files.
+    Files are numbered in (modification time, name) order per landing day
+    plus the count of earlier days, so no single task holds the listing.
     """
     files = listing.filter(F.col("file_name").rlike(file_pattern))
-    order = Window.orderBy("modified_at", "file_name")
-    return files.select(F.col("file_name").alias("snapshot_file"),
-                        F.floor((F.row_number().over(order) - 1) / F.lit(batch_files)).cast("long")
-                        .alias("batch"))
+    numbered = global_ordinal(files, "modified_at", "file_name")
+    return numbered.select(F.col("file_name").alias("snapshot_file"),
+                           F.floor((F.col("ordinal") - 1) / F.lit(batch_files)).cast("long").alias("batch"))
 
 
 def _reports(rows: DataFrame) -> DataFrame:
