@@ -14,15 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.models import delay_model, stop_clusters
 from transitpulse.operators import (alerts, dashboard, files, network, sketches, snapshot, trends,
                                      trip_state)
 from transitpulse.operators import conform as conform_ops
 from transitpulse.operators.conform import union_snapshots
-from transitpulse.models import delay_model, stop_clusters
 from transitpulse.plans import pages, rollup, state_merge, warehouse
 from transitpulse.schemas import TRIP_DEFAULTS, TRIP_FILE_PATTERN, TRIP_UPDATES
-from transitpulse.sources import scan
 from transitpulse.session import scratch_path, use_utc
+from transitpulse.sources import scan
 from transitpulse.sources.feeds import (TRIP_TABLES, conformed_alerts, conformed_trips, feed_files,
                                         read_table)
 
@@ -421,7 +421,8 @@ def explorer_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Conformance steps, each applied to the older collector's table, whose
 # schema differs most from the warehouse table.
 
-_LOAD_TS = dt.datetime(2026, 10, 29, tzinfo=dt.timezone.utc)
+# Load time stamped on rows of files that carry no header time at all.
+_LOAD_TS = REPORT_AS_OF
 
 
 def _legacy(spark: SparkSession, base_dir: str) -> DataFrame:
