@@ -166,3 +166,13 @@ def test_reports_do_not_depend_on_the_session_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == during
+
+
+def test_dwell_outlier_is_flagged(spark):
+    dwell = [30] * 25 + [600]
+    rows = [(f"t{i}", "S1", "01", T0, T0 + dt.timedelta(seconds=d)) for i, d in enumerate(dwell)]
+    rows += [(f"u{i}", "S2", "01", T0, T0 + dt.timedelta(seconds=30 + i)) for i in range(5)]
+    latest = spark.createDataFrame(rows, "trip_id string, stop_id string, route_id string, "
+                                         "arrival_time timestamp, departure_time timestamp")
+    got = [(r.stop_id, r.trip_id, r.dwell_s) for r in trends.stop_dwell_outliers(latest).collect()]
+    assert got == [("S1", "t25", 600.0)]

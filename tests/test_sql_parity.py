@@ -63,6 +63,7 @@ PAIRS = [
     (jobs.bunching_events_job, jobs_sql.BUNCHING_EVENTS),
     (jobs.route_headway_regularity_job, jobs_sql.ROUTE_HEADWAY_REGULARITY),
     (jobs.alert_coverage_gaps_job, jobs_sql.ALERT_COVERAGE_GAPS),
+    (jobs.stop_dwell_outliers_job, jobs_sql.STOP_DWELL_OUTLIERS),
     (jobs.load_audit_job, jobs_sql.LOAD_AUDIT),
     (jobs.latest_snapshot_job, jobs_sql.LATEST_SNAPSHOT),
     (jobs.duplicate_snapshot_files_job, jobs_sql.DUPLICATE_SNAPSHOT_FILES),

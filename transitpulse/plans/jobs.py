@@ -487,3 +487,8 @@ def route_headway_regularity_job(spark: SparkSession, base_dir: str) -> DataFram
 def alert_coverage_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     anomalies = trends.route_delay_anomaly_days(_trips(spark, base_dir))
     return alerts.alert_coverage_gaps(anomalies, _alerts_raw(spark, base_dir))
+
+
+def stop_dwell_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = trip_state.latest_stop_predictions(_trips(spark, base_dir, keep=("snapshot_file",)))
+    return trends.stop_dwell_outliers(latest)

@@ -533,3 +533,12 @@ r AS (SELECT route_id, round_even(avg(arrival_delay) * 100, 0) / 100 AS avg_dela
       FROM trips WHERE route_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY route_id)
 SELECT route_id, avg_delay_sec, num_stops, avg_delay_sec / 60 AS avg_delay_min FROM r
 ORDER BY avg_delay_min DESC, route_id LIMIT 5"""
+
+STOP_DWELL_OUTLIERS = f"""WITH {_LATEST_PREDICTIONS},
+v AS (SELECT stop_id, trip_id, route_id, arrival_time,
+             (epoch_us(departure_time) - epoch_us(arrival_time)) / 1e6 AS dwell_s
+      FROM lp WHERE arrival_time IS NOT NULL AND departure_time IS NOT NULL),
+s AS (SELECT *, count(*) OVER (PARTITION BY stop_id) AS visits, avg(dwell_s) OVER (PARTITION BY stop_id) AS m,
+             stddev_pop(dwell_s) OVER (PARTITION BY stop_id) AS sd FROM v)
+SELECT stop_id, trip_id, route_id, arrival_time, dwell_s, m AS stop_mean_s, (dwell_s - m) / sd AS z
+FROM s WHERE visits >= 20 AND sd > 0 AND (dwell_s - m) / sd >= 3 ORDER BY 1, 2"""
