@@ -61,13 +61,13 @@ def route_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows with ``baseline``: the route's training mean, else the overall training mean.
 
     The per-route means are one row per route code, a vocabulary that does
-    not grow with the data, so they are broadcast.
+    not grow with the data, so they are broadcast; the overall mean is a
+    single number used as a literal.
     """
     means = train.groupBy("route_id").agg(F.avg(LABEL).alias("route_mean"))
-    overall = train.agg(F.avg(LABEL).alias("overall_mean"))
+    overall = train.agg(F.avg(LABEL).alias("m")).collect()[0]["m"]
     joined = test.join(F.broadcast(means), test.route_id.eqNullSafe(means.route_id), "left").drop(means.route_id)
-    return (joined.crossJoin(F.broadcast(overall))
-            .withColumn("baseline", F.coalesce("route_mean", "overall_mean")))
+    return joined.withColumn("baseline", F.coalesce(F.col("route_mean"), F.lit(overall).cast("double")))
 
 
 def evaluate_delay_model(t: DataFrame, split_at: dt.datetime | str, model_path: str,
@@ -79,10 +79,15 @@ def evaluate_delay_model(t: DataFrame, split_at: dt.datetime | str, model_path:
     test = rows.filter(F.col("ingestion_ts") >= cut)
     model = (pipeline or build_pipeline()).fit(train)
     model.save(model_path)
-    scored = PipelineModel.load(model_path).transform(route_baseline(train, test))
-    errors = scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                        F.avg(F.abs(F.col(LABEL) - F.col("baseline"))).alias("mae_baseline"),
-                        F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae_model"))
-    # Two one-row aggregates side by side.
-    return (train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(errors)
-            .select("train_rows", "test_rows", "mae_baseline", "mae_model"))
+    scored = (PipelineModel.load(model_path).transform(route_baseline(train, test))
+              .select(F.lit(False).alias("_train"),
+                      F.abs(F.col(LABEL) - F.col("baseline")).alias("err_baseline"),
+                      F.abs(F.col(LABEL) - F.col("prediction")).alias("err_model")))
+    trained = train.select(F.lit(True).alias("_train"), F.lit(None).cast("double").alias("err_baseline"),
+                           F.lit(None).cast("double").alias("err_model"))
+    # Training and scored test rows tagged and appended: one aggregation gives the summary row.
+    return (trained.unionByName(scored)
+            .agg(F.count_if(F.col("_train")).alias("train_rows"),
+                 F.count_if(~F.col("_train")).alias("test_rows"),
+                 F.avg("err_baseline").alias("mae_baseline"),
+                 F.avg("err_model").alias("mae_model")))

@@ -85,16 +85,16 @@ def system_summary(t: DataFrame, a: DataFrame) -> DataFrame:
     """One row across both feeds.
 
     ``stops_tracked`` counts trip rows, as the explorer does. ``on_time_pct``
-    uses the explorer rule and is NULL without delay data.
+    uses the explorer rule and is NULL without delay data. Both feeds are
+    tagged and appended, so one aggregation pass produces the row.
     """
-    trips = t.agg(F.count_distinct("trip_id").alias("active_trips"),
-                  F.count_distinct("route_id").alias("routes_in_service"),
-                  F.count(F.lit(1)).alias("stops_tracked"),
-                  F.count_if(is_explorer_on_time()).alias("_on_time"),
-                  F.count(DELAY).alias("_with_delay"))
-    alerts = a.agg(F.count(F.lit(1)).alias("service_alerts"))
-    # Both sides are single-row aggregates, so this join pairs exactly one row with one row.
-    return (trips.crossJoin(alerts)
-            .select("active_trips", "routes_in_service", "stops_tracked", "service_alerts",
-                    F.try_divide(F.lit(100.0) * F.col("_on_time"),
-                                 F.nullif(F.col("_with_delay"), F.lit(0))).alias("on_time_pct")))
+    trips = t.select("trip_id", "route_id", F.col(DELAY), F.lit(True).alias("_trip"))
+    alerts = a.select(F.lit(None).cast("string").alias("trip_id"), F.lit(None).cast("string").alias("route_id"),
+                      F.lit(None).cast("int").alias(DELAY), F.lit(False).alias("_trip"))
+    return (trips.unionByName(alerts)
+            .agg(F.count_distinct("trip_id").alias("active_trips"),
+                 F.count_distinct("route_id").alias("routes_in_service"),
+                 F.count_if(F.col("_trip")).alias("stops_tracked"),
+                 F.count_if(~F.col("_trip")).alias("service_alerts"),
+                 F.try_divide(F.lit(100.0) * F.count_if(is_explorer_on_time()),
+                              F.nullif(F.count(DELAY), F.lit(0))).alias("on_time_pct")))
