@@ -172,3 +172,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     c = sorted(map(tuple, trends.delay_percentiles_by_route(trips.repartition(5)).collect()))
     d = sorted(map(tuple, trends.delay_percentiles_by_route(trips).collect()))
     assert c == d
+
+
+def test_stop_clusters_explain_more_than_one_cluster(spark, sf_small):
+    from transitpulse.models import stop_clusters
+    trips = jobs._trips(spark, sf_small)
+    profiles = {r.stop_id: [r[f"h{h}"] for h in range(24)] for r in stop_clusters.hourly_profiles(trips).collect()}
+    assigned = {r.stop_id: r.cluster for r in stop_clusters.stop_delay_clusters(trips).collect()}
+    assert set(assigned) == set(profiles)
+
+    def sse(groups):
+        total = 0.0
+        for members in groups.values():
+            centre = [sum(col) / len(members) for col in zip(*members)]
+            total += sum((x - c) ** 2 for m in members for x, c in zip(m, centre))
+        return total
+    by_cluster = {}
+    for stop, cluster in assigned.items():
+        by_cluster.setdefault(cluster, []).append(profiles[stop])
+    assert len(by_cluster) > 1
+    assert sse(by_cluster) < sse({0: list(profiles.values())})
