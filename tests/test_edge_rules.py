@@ -176,3 +176,25 @@ def test_dwell_outlier_is_flagged(spark):
                                          "arrival_time timestamp, departure_time timestamp")
     got = [(r.stop_id, r.trip_id, r.dwell_s) for r in trends.stop_dwell_outliers(latest).collect()]
     assert got == [("S1", "t25", 600.0)]
+
+
+def test_alert_delay_impact_over_several_days_matches_brute_force(spark):
+    start = dt.datetime(2026, 8, 1, 12, tzinfo=UTC)
+    end = dt.datetime(2026, 8, 4, 6, tzinfo=UTC)
+    stamps = [start + dt.timedelta(hours=7 * i) - dt.timedelta(days=1) for i in range(20)] + [start, end]
+    trips_df = trips(spark, [(ts, f"t{i}", "01", "S", (i * 37) % 400 - 100, ts) for i, ts in enumerate(stamps)])
+    schema = T.StructType([T.StructField("snapshot_file", T.StringType()),
+                           T.StructField("file_row", T.IntegerType()), *SERVICE_ALERTS.fields])
+    alert_rows = [("f1", 0, start, "A1", 1, 1, "h", "d", "01, 02", None, start, end),
+                  ("f0", 0, start - dt.timedelta(days=1), "A1", 1, 1, "h", "d", "09", None, start, start)]
+    a = spark.createDataFrame(alert_rows, schema)
+    got = {(r.alert_id, r.route_id): (r.during_rows, r.during_mean_s, r.outside_mean_s)
+           for r in alerts.alert_delay_impact(trips_df, a).collect()}
+    delays = [((i * 37) % 400 - 100, ts) for i, ts in enumerate(stamps)]
+    during = [d for d, ts in delays if start <= ts < end]
+    outside = [d for d, ts in delays if not start <= ts < end]
+    assert set(got) == {("A1", "01")}
+    rows, mean_in, mean_out = got[("A1", "01")]
+    assert rows == len(during)
+    assert mean_in == pytest.approx(sum(during) / len(during))
+    assert mean_out == pytest.approx(sum(outside) / len(outside))
