@@ -27,7 +27,7 @@ def _words(text: str) -> list[bytes] | None:
 def encode_texts(texts: list[str], ranks: str) -> list[np.ndarray]:
     """Ids of each text by the rank file ``ranks``."""
     memory, cut = byte_memory(ranks), [_words(t) for t in texts]
-    memory.learn(words for words in cut if words)
+    memory.rotate()
     whole = iter(byte_tokenizer(ranks).encode_batch_fast([t for t, w in zip(texts, cut) if w is None],
                                                          add_special_tokens=False))
     return [np.frombuffer(memory.ids(words), "<u4") if words is not None else np.array(next(whole).ids, "<u4")

@@ -82,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         memory, texts = word_memory(tokenizer), [(t or b"").split() for t in batch.column(1).to_pylist()]
-        memory.learn(texts)
+        memory.rotate()
         end, rows = np.array([end_id], "<u4").tobytes(), []
         for doc_id, words in zip(batch.column(0).to_pylist(), texts):
             ids = memory.ids(words) + end

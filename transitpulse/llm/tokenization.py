@@ -8,69 +8,94 @@ once while it stays in memory.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable
+import re
+import struct
 from functools import lru_cache
 
-import numpy as np
+import regex
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 #: Words that each of the two generations of a memory holds at most.
-GENERATION = 250_000
+GENERATION = 500_000
 
 #: How byte-level ranks split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How tokenizers with word ends split a text; white space is dropped.
+WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
+#: Marks that never belong to a word; an apostrophe may.
+MARKS = b".,;:!?|$%&*#"
+#: Characters on which all Unicode versions and forms agree; other words go through the whole tokenizer.
+PLAIN = re.compile(r"[\n\x20-\x7e\xc0-\xff]*")
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves; the others take the characters from 256 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
 class WordMemory(dict):
-    """Words (bytes) to their ids (little-endian 32-bit), filled by ``encode`` for the words that are missing.
+    """Words (bytes) to their ids (little-endian, 32 bits each); a missing word is encoded when it is asked for.
 
-    When a generation is full, the older one is forgotten; words in use move
-    to the new one, so frequent words stay.
+    A plain word is split by ``split`` and its parts go straight to the
+    tokenizer's model, which is several times as fast as the whole tokenizer.
+    When a generation is full, the older one is forgotten; words in use move to
+    the new one, so frequent words stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], generation: int = GENERATION):
+    def __init__(self, tokenizer: Tokenizer, split: str, lower: bool, generation: int = GENERATION):
         super().__init__()
-        self._encode, self._generation, self._old = encode, generation, {}
+        self._tokenizer, self._model, self._lower = tokenizer, tokenizer.model, lower
+        self._split, self._spelling = regex.compile(split), byte_characters()
+        self._generation, self._old = generation, {}
 
     def ids(self, words: list[bytes]) -> bytes:
-        """The ids of ``words`` in a row, four bytes each."""
+        """The ids of ``words`` in a row."""
         return b"".join(map(self.__getitem__, words))
 
-    def learn(self, texts: Iterable[list[bytes]]) -> None:
-        """Make sure that all words of some texts are held; call it before :meth:`ids`."""
+    def rotate(self) -> None:
+        """Forget the older generation if the newer one is full; call it now and then."""
         if len(self) > self._generation:
             self._old = dict(self)
             self.clear()
-        missing = set()
-        for words in texts:
-            missing.update(words)
-        missing = [w for w in missing if w not in self]
-        self.update((w, self._old[w]) for w in missing if w in self._old)
-        order = [w for w in missing if w not in self._old]
-        for word, ids in zip(order, self._encode([w.decode("utf-8", "replace") for w in order])):
-            self[word] = np.array(ids, "<u4").tobytes()
-
 
-def _batch_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterable[list[int]]]:
-    return lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._old.get(word)
+        if ids is None:
+            letters = word.rstrip(MARKS)
+            if len(letters) < len(word) and letters.removeprefix(b" ").isalpha():  # two parts: a word and marks
+                ids = self[letters] + self[word[len(letters):]]
+            else:
+                ids = self._encode(word.decode("utf-8", "replace"))
+        self[word] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        if not (text.isascii() and text.isprintable() or PLAIN.fullmatch(text)):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            text = text.lower() if self._lower else text
+            parts = [text] if text.removeprefix(" ").isalpha() else self._split.findall(text)
+            if len(parts) != 1:
+                return self.ids([part.encode() for part in parts])
+            ids = [t.id for t in self._model.tokenize(parts[0].encode().decode("latin-1").translate(self._spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=4)
 def word_memory(path: str) -> WordMemory:
-    """Memory over the tokenizer in the JSON file ``path``; special tokens inside texts are ordinary text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordMemory(_batch_encoder(tokenizer))
-
-
-def byte_characters() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
+    """Memory over the tokenizer in the JSON file ``path``; special tokens inside texts are ordinary text.
 
-    Printable bytes stand for themselves; the others take the characters from 256 on, in order.
+    The tokenizer must lower-case texts, split them as :data:`WORD_SPLIT` does
+    and drop white space.
     """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return WordMemory(tokenizer, WORD_SPLIT, lower=True)
 
 
 @lru_cache(maxsize=4)
@@ -103,4 +128,4 @@ def byte_tokenizer(path: str) -> Tokenizer:
 @lru_cache(maxsize=4)
 def byte_memory(path: str) -> WordMemory:
     """Memory over :func:`byte_tokenizer`."""
-    return WordMemory(_batch_encoder(byte_tokenizer(path)))
+    return WordMemory(byte_tokenizer(path), SPLIT, lower=False)
