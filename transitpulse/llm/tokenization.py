@@ -43,12 +43,14 @@ class WordMemory(dict):
 
     A plain word is split by ``split`` and its parts go straight to the
     tokenizer's model, which is several times as fast as the whole tokenizer.
+    ``space`` is what a part may hold before its letters.
     When a generation is full, the older one is forgotten; words in use move to
     the new one, so frequent words stay.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: str, lower: bool, generation: int = GENERATION):
+    def __init__(self, tokenizer: Tokenizer, split: str, lower: bool, space: str, generation: int = GENERATION):
         super().__init__()
+        self._space, self._space_byte = space, space.encode()
         self._tokenizer, self._model, self._lower = tokenizer, tokenizer.model, lower
         self._split, self._spelling = regex.compile(split), byte_characters()
         self._generation, self._old = generation, {}
@@ -67,7 +69,7 @@ class WordMemory(dict):
         ids = self._old.get(word)
         if ids is None:
             letters = word.rstrip(MARKS)
-            if len(letters) < len(word) and letters.removeprefix(b" ").isalpha():  # two parts: a word and marks
+            if len(letters) < len(word) and letters.removeprefix(self._space_byte).isalpha():  # two parts: a word and marks
                 ids = self[letters] + self[word[len(letters):]]
             else:
                 ids = self._encode(word.decode("utf-8", "replace"))
@@ -79,7 +81,7 @@ class WordMemory(dict):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             text = text.lower() if self._lower else text
-            parts = [text] if text.removeprefix(" ").isalpha() else self._split.findall(text)
+            parts = [text] if text.removeprefix(self._space).isalpha() else self._split.findall(text)
             if len(parts) != 1:
                 return self.ids([part.encode() for part in parts])
             ids = [t.id for t in self._model.tokenize(parts[0].encode().decode("latin-1").translate(self._spelling))]
@@ -95,7 +97,7 @@ def word_memory(path: str) -> WordMemory:
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordMemory(tokenizer, WORD_SPLIT, lower=True)
+    return WordMemory(tokenizer, WORD_SPLIT, lower=True, space="")
 
 
 @lru_cache(maxsize=4)
@@ -128,4 +130,4 @@ def byte_tokenizer(path: str) -> Tokenizer:
 @lru_cache(maxsize=4)
 def byte_memory(path: str) -> WordMemory:
     """Memory over :func:`byte_tokenizer`."""
-    return WordMemory(byte_tokenizer(path), SPLIT, lower=False)
+    return WordMemory(byte_tokenizer(path), SPLIT, lower=False, space=" ", generation=GENERATION // 2)
