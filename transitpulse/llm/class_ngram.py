@@ -124,11 +124,25 @@ def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds:
     return own
 
 
+def _least_held(counts: DataFrame) -> int:
+    """The smallest count at which at most :data:`HELD_WORDS` words are as frequent, from a histogram on a log scale."""
+    steps = 16
+    histogram = (counts.groupBy(F.floor(F.log2("n") * steps).alias("step"))
+                 .agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect())
+    least, words = 1 << 62, 0
+    for step in sorted(histogram, key=lambda h: -h["step"]):
+        words += step["words"]
+        if words > HELD_WORDS:
+            break
+        least = step["least"]
+    return least
+
+
 def train(docs: DataFrame) -> ClassModel:
     """Train on the ``text`` of all of ``docs``; null and empty texts count as an end alone.
 
     Word counts cover all texts and stay in a table in the checkpoint folder.
-    The driver gets the :data:`HELD_WORDS` most frequent words and one grid of
+    The driver gets up to :data:`HELD_WORDS` of the most frequent words and one grid of
     successor counts between :data:`CLUSTERED_WORDS` words and the shapes.
     """
     texts = docs.select(F.col("text").cast("binary"))
@@ -136,7 +150,7 @@ def train(docs: DataFrame) -> ClassModel:
                     "word-counts")
     ends = texts.count()
     size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    top = counts.filter(F.col("n") >= _least_held(counts)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     held, held_counts = top["word"].to_pylist(), top["n"].to_numpy().astype(np.int64)
 
     clustered = held[:CLUSTERED_WORDS]

@@ -77,9 +77,9 @@ def _random_part(value: Column) -> Column:
             F.when(high & s["first"].isNull(), x["i"] - WINDOW).otherwise(s["first"]).alias("first"),
             F.when(high, x["i"]).otherwise(s["last"]).alias("last"))
 
-    steps = F.transform(codes, lambda c, k: F.struct(
-        (k + 1).alias("i"), c.alias("enters"),
-        F.when(k >= WINDOW, F.get(codes, k - WINDOW)).otherwise(0).alias("leaves")))
+    left = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), codes), 1, F.length(value))
+    steps = F.transform(F.arrays_zip(codes.alias("enters"), left.alias("leaves")), lambda c, k: F.struct(
+        (k + 1).alias("i"), c["enters"].alias("enters"), c["leaves"].alias("leaves")))
     none = F.lit(None).cast("int")
     return F.aggregate(steps, F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
                                        none.alias("first"), none.alias("last")),
