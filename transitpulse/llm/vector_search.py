@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import map_slices, matrix
@@ -100,11 +100,11 @@ class ListIndex:
 def fit_lists(sample: np.ndarray, rows: int, radius: float, k: int, target_recall: float) -> ListIndex:
     """Fit centroids on a sample and learn how far queries must look.
 
-    For sampled queries the true ``k`` nearest sample rows are known. The ratio
-    is the smallest at which the lists within it hold the share
-    ``target_recall`` of them. In all rows neighbours are nearer than in a
-    sample, so real recall is higher.
+    The share of a query's ``k`` nearest rows that the sample holds are its
+    nearest sample rows. The ratio is the smallest at which the lists within
+    it hold the share ``target_recall`` of those, over sampled queries.
     """
+    k = max(1, round(k * len(sample) / max(1, rows)))
     count = int(np.clip(rows // LIST_ROWS, 1, min(MOST_LISTS, len(sample))))
     index = ListIndex(np.zeros((0, 0)), np.zeros((0, 0), int), radius)
     points = index.lifted(sample)
@@ -126,8 +126,8 @@ def fit_lists(sample: np.ndarray, rows: int, radius: float, k: int, target_recal
 
 
 def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest ``rows`` of each query in one block of one list."""
-    out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
+    """One row for each query with its ``k`` nearest ``rows`` in one block of one list."""
+    query_ids, best = [], []
     if rows.num_rows and queries.num_rows:
         rows = rows.sort_by("vec_id")
         vectors, ids = matrix(rows["embedding"]), rows["vec_id"].to_numpy()
@@ -142,11 +142,10 @@ def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
                 near = np.flatnonzero((line >= least - 1e-9 * (1 + abs(least) if np.isfinite(least) else 1)) & (ids != query_id))
                 exact = (vectors[near] * points[q]).sum(axis=1)
                 first = np.argsort(-exact, kind="stable")[:k]
-                out["query_id"] += [query_id] * len(first)
-                out["vec_id"] += ids[near[first]].tolist()
-                out["score"] += exact[first].tolist()
-    return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "vec_id": pa.array(out["vec_id"], pa.int64()),
-                     "score": pa.array(out["score"], pa.float64())})
+                query_ids.append(query_id)
+                best.append([{"away": -s, "vec_id": i} for s, i in zip(exact[first].tolist(), ids[near[first]].tolist())])
+    kind = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
+    return pa.table({"query_id": pa.array(query_ids, pa.int64()), "best": pa.array(best, kind)})
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, target_recall: float = 0.97) -> DataFrame:
@@ -160,7 +159,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     fewer.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
-    result = "query_id long, vec_id long, score double"
+    result = "query_id long, best array<struct<away:double,vec_id:long>>"
     plain = lambda df: df.filter(is_usable() & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = plain(embeddings)
@@ -194,6 +193,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     visits = visits.toDF(*visits.columns)
     found = (members.groupBy("list", "block").cogroup(visits.groupBy("list", "block"))
              .applyInArrow(lambda left, right: _best(left, right, k), result))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+    # A query has one short list for each block that it reads; sorted by distance, then id, the first k count.
+    merged = found.groupBy("query_id").agg(
+        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, k).alias("best"))
+    return (merged.select("query_id", F.posexplode("best").alias("place", "b"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.away")).alias("score")))
