@@ -193,8 +193,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     visits = visits.toDF(*visits.columns)
     found = (members.groupBy("list", "block").cogroup(visits.groupBy("list", "block"))
              .applyInArrow(lambda left, right: _best(left, right, k), result))
-    # A query has one short list for each block that it reads; sorted by distance, then id, the first k count.
-    merged = found.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, k).alias("best"))
+    # A query has one short list for each block that it reads. A vector is in a few lists at most, so after
+    # sorting by distance, then id, that many times k entries hold the first k vectors.
+    nearest = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k * MOST_COPIES)
+    merged = found.groupBy("query_id").agg(F.slice(F.array_distinct(nearest), 1, k).alias("best"))
     return (merged.select("query_id", F.posexplode("best").alias("place", "b"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.away")).alias("score")))
