@@ -16,6 +16,7 @@ PAIRS = [
     (jobs.recent_window_job, jobs_sql.RECENT_WINDOW),
     (jobs.route_recent_updates_job, jobs_sql.ROUTE_RECENT_UPDATES),
     (jobs.system_overview_job, jobs_sql.SYSTEM_OVERVIEW),
+    (jobs.overview_caption_job, jobs_sql.OVERVIEW_CAPTION),
     (jobs.route_on_time_job, jobs_sql.ROUTE_ON_TIME),
     (jobs.top_delayed_routes_job, jobs_sql.TOP_DELAYED_ROUTES),
     (jobs.hourly_profile_job, jobs_sql.HOURLY_PROFILE),

@@ -39,7 +39,7 @@ def exact_round_ratio(num: Column, den: Column, places: int) -> Column:
     b = F.lit(2).cast("decimal(38,0)") * m
     # a - (a mod b) is a multiple of b, so this quotient is an exact integer.
     whole = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
-    return (F.signum(n) * whole.cast("double")) / F.lit(float(scale))
+    return (F.signum(n) * whole.cast("double")) / F.lit(float(scale)) + F.lit(0.0)  # no negative zero
 
 
 def avg_minutes(d: Column | str = DELAY) -> Column:

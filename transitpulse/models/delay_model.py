@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,27 +46,34 @@ def feature_rows(t: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def build_pipeline(num_trees: int = 30, max_depth: int = 10, seed: int = 42) -> Pipeline:
-    """Indexers for route and stop, an assembler, a forest on the signed log, and the inverse map."""
+    """Route and stop as mean targets, an assembler, a forest on the signed log, and the inverse map.
+
+    A route or stop is a number learnt from its training rows, so any number
+    of them fits; those with few rows lean towards the overall mean.
+    """
     indexers = [StringIndexer(inputCol=f"{c}_key", outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in ("route", "stop")]
-    assembler = VectorAssembler(inputCols=["route_idx", "stop_idx", *NUMERIC], outputCol="features")
+    means = TargetEncoder(inputCols=["route_idx", "stop_idx"], outputCols=["route_mean_target", "stop_mean_target"],
+                          labelCol=TARGET, targetType="continuous", handleInvalid="keep", smoothing=20.0)
+    # The encoder's outputs are still marked as categories; sums are plain numbers.
+    levels = SQLTransformer(statement="SELECT *, route_mean_target + 0D AS route_level, stop_mean_target + 0D AS stop_level "
+                                      "FROM __THIS__")
+    assembler = VectorAssembler(inputCols=["route_level", "stop_level", *NUMERIC], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET, predictionCol="log_prediction",
-                                   numTrees=num_trees, maxDepth=max_depth, maxBins=1024, seed=seed)
+                                   numTrees=num_trees, maxDepth=max_depth, maxBins=128, seed=seed)
     back = SQLTransformer(statement="SELECT *, signum(log_prediction) * expm1(abs(log_prediction)) "
                                     "AS prediction FROM __THIS__")
-    return Pipeline(stages=[*indexers, assembler, forest, back])
+    return Pipeline(stages=[*indexers, means, levels, assembler, forest, back])
 
 
 def route_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows with ``baseline``: the route's training mean, else the overall training mean.
 
-    The per-route means are one row per route code, a vocabulary that does
-    not grow with the data, so they are broadcast; the overall mean is a
-    single number used as a literal.
+    The overall mean is a single number used as a literal.
     """
     means = train.groupBy("route_id").agg(F.avg(LABEL).alias("route_mean"))
     overall = train.agg(F.avg(LABEL).alias("m")).collect()[0]["m"]
-    joined = test.join(F.broadcast(means), test.route_id.eqNullSafe(means.route_id), "left").drop(means.route_id)
+    joined = test.join(means, test.route_id.eqNullSafe(means.route_id), "left").drop(means.route_id)
     return joined.withColumn("baseline", F.coalesce(F.col("route_mean"), F.lit(overall).cast("double")))
 
 

@@ -221,16 +221,17 @@ def alert_coverage_gaps(anomaly_days: DataFrame, a: DataFrame) -> DataFrame:
     """Anomaly days of a route on which no alert naming that route was in force.
 
     ``anomaly_days`` comes from ``route_delay_anomaly_days`` (one row per
-    flagged route and day, bounded by routes x days, so it is broadcast).
-    An alert covers a day when any of its listings names the route and its
+    flagged route and day). The alert's repeated listings are reduced to
+    distinct periods before they meet the days. An alert covers a day when any of its listings names the route and its
     stated period, with NULL bounds open, overlaps that UTC day.
     """
     days = anomaly_days.select("route_id", "service_date", "day_mean_s", "z")
     start, end = F.col("active_period_start"), F.col("active_period_end")
-    named = route_tokens(a, "active_period_start", "active_period_end")
+    named = (route_tokens(a, "active_period_start", "active_period_end")
+             .select("route_id", "active_period_start", "active_period_end").distinct())
     day_start = instant_of_day(F.col("service_date"))
     day_end = instant_of_day(F.date_add(F.col("service_date"), 1))
-    covered = (named.join(F.broadcast(days.select("route_id", "service_date")), "route_id")
+    covered = (named.join(days.select("route_id", "service_date"), "route_id")
                .filter((start.isNull() | (start < day_end)) & (end.isNull() | (end > day_start)))
                .select("route_id", "service_date").distinct())
     return (days.join(covered, ["route_id", "service_date"], "left_anti")

@@ -78,7 +78,7 @@ def _to_int_delay(c: Column, source: T.DataType) -> Column:
 def _to_timestamp(c: Column, source: T.DataType) -> Column:
     if isinstance(source, T.LongType):
         # Nanoseconds since the epoch, as pandas writes them when read as integers.
-        return F.timestamp_micros(F.floor(c / F.lit(1000)).cast("long"))
+        return F.timestamp_micros(F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000)))
     return c.cast("timestamp")
 
 

@@ -68,6 +68,18 @@ def system_overview(w: DataFrame) -> DataFrame:
     )
 
 
+#: Shown when the window holds no rows.
+NO_DATA = "No data found in the selected date range. Try increasing the number of days."
+
+
+def overview_caption(overview: DataFrame) -> DataFrame:
+    """The line under the key figures of ``system_overview``: period in UTC, routes and stops."""
+    minute = lambda name: F.date_format(name, "yyyy-MM-dd HH:mm")
+    line = F.concat(F.lit("Data from "), minute("earliest_data"), F.lit(" to "), minute("latest_data"), F.lit(" | "),
+                    F.col("active_routes"), F.lit(" routes | "), F.col("stops_tracked"), F.lit(" stops"))
+    return overview.select(F.coalesce(line, F.lit(NO_DATA)).alias("caption"))
+
+
 def _route_on_time_rows(w: DataFrame, threshold_s: int, min_rows: int) -> DataFrame:
     on_time = F.count_if(is_dashboard_on_time(DELAY, threshold_s))
     return (w.filter(F.col("route_id").isNotNull())

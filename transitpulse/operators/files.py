@@ -64,12 +64,11 @@ def duplicate_snapshot_files(fingerprints: DataFrame) -> DataFrame:
     """Files whose rows equal those of a file with a smaller name; ``duplicate_of`` is the smallest.
 
     ``fingerprints`` is the union of ``file_fingerprints`` of each raw table.
-    Files group by (feed, fingerprint); the smallest name of each group is a
-    per-group aggregate joined back, with no pairing of files.
+    The smallest name is a window minimum over the few files with one
+    fingerprint, so the tables are read once.
     """
-    key = ["feed", "records", "h1", "h2"]
-    first = fingerprints.groupBy(*key).agg(F.min("snapshot_file").alias("duplicate_of"))
-    return (fingerprints.join(first, key)
+    copies = Window.partitionBy("feed", "records", "h1", "h2")
+    return (fingerprints.withColumn("duplicate_of", F.min("snapshot_file").over(copies))
             .filter(F.col("snapshot_file") != F.col("duplicate_of"))
             .select(F.col("snapshot_file").alias("file_name"), "duplicate_of", "records")
             .orderBy("file_name"))

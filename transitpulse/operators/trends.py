@@ -142,9 +142,8 @@ def stop_dwell_outliers(latest: DataFrame, min_visits: int = 20, z_min: float =
 
     A visit is a trip's latest prediction at a stop with both times. Each
     stop's mean and population deviation of dwell come from a grouped
-    aggregation (one row per stop code, a fixed vocabulary, so broadcast);
-    visits at stops with at least ``min_visits`` visits and a positive
-    deviation are kept when ``(dwell - mean) / deviation >= z_min``.
+    aggregation; visits at stops with at least ``min_visits`` visits and a
+    positive deviation are kept when ``(dwell - mean) / deviation >= z_min``.
     """
     visits = (latest.filter(F.col("stop_id").isNotNull() & F.col("arrival_time").isNotNull()
                             & F.col("departure_time").isNotNull())
@@ -155,7 +154,7 @@ def stop_dwell_outliers(latest: DataFrame, min_visits: int = 20, z_min: float =
                   F.stddev_pop("dwell_s").alias("stop_sigma_s"))
              .filter((F.col("visits") >= min_visits) & (F.col("stop_sigma_s") > 0)))
     z = (F.col("dwell_s") - F.col("stop_mean_s")) / F.col("stop_sigma_s")
-    return (visits.join(F.broadcast(stats), "stop_id")
+    return (visits.join(stats, "stop_id")
             .withColumn("z", z)
             .filter(F.col("z") >= F.lit(z_min))
             .select("stop_id", "trip_id", "route_id", "arrival_time", "dwell_s", "stop_mean_s", "z")

@@ -66,6 +66,11 @@ def system_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.system_overview(_window(spark, base_dir))
 
 
+def overview_caption_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return dashboard.overview_caption(system_overview_job(spark, base_dir))
+
+
 def route_on_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.route_on_time(_window(spark, base_dir))
 

@@ -56,6 +56,13 @@ SELECT count(*) AS total_records,
        max(ingestion_ts) AS latest_data
 FROM w"""
 
+OVERVIEW_CAPTION = f"""
+SELECT coalesce('Data from ' || strftime(earliest_data AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M')
+                || ' to ' || strftime(latest_data AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M')
+                || ' | ' || active_routes || ' routes | ' || stops_tracked || ' stops',
+                'No data found in the selected date range. Try increasing the number of days.') AS caption
+FROM ({SYSTEM_OVERVIEW})"""
+
 _ROUTE_ROWS = f"""
 SELECT route_id, count(*) AS total_trips, {ON_TIME} AS on_time,
        {ON_TIME_PCT} AS on_time_pct, coalesce({AVG_MIN}, 0.0) AS avg_delay_minutes

@@ -53,15 +53,16 @@ def refresh_daily_kpis(spark: SparkSession, trips: DataFrame, rollup_dir: str,
 
     ``dates`` has one row per date, a set bounded by the calendar, so it is
     fetched and applied as a literal filter: on a table partitioned by
-    ``ingestion_date`` Spark then reads only those dates' folders.
+    ``ingestion_date`` Spark then reads only those dates' folders. A date
+    that no longer has rows leaves the rollup.
     """
     scope = trips
+    kept = tables.read_current(spark, rollup_dir, KPI_SCHEMA).limit(0)
     if dates is not None:
         days = [row["service_date"] for row in dates.select("service_date").distinct().collect()]
         day = F.col("ingestion_date") if "ingestion_date" in trips.columns else date_of("ingestion_ts")
         scope = trips.filter(day.isin(days))
+        kept = tables.read_current(spark, rollup_dir, KPI_SCHEMA).filter(~F.col("service_date").isin(days))
     fresh = daily_kpis(scope).select(*KPI_SCHEMA.names)
-    old = tables.read_current(spark, rollup_dir, KPI_SCHEMA)
-    kept = old.join(fresh.select("service_date"), "service_date", "left_anti")
     tables.write_version(spark, kept.unionByName(fresh).coalesce(1), rollup_dir)
     return tables.read_current(spark, rollup_dir, KPI_SCHEMA).orderBy("service_date")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 TRIP_BATCH_ROWS = 10_000
 ALERT_BATCH_ROWS = 5_000
@@ -23,7 +23,7 @@ def append_options(batch_rows: int, max_connections: int = MAX_CONNECTIONS,
                    properties: dict[str, str] | None = None) -> dict[str, str]:
     """Writer options for a batched append."""
     opts = {"batchsize": str(batch_rows), "numPartitions": str(max_connections),
-            "isolationLevel": "READ_COMMITTED"}
+            "isolationLevel": "READ_COMMITTED", "reWriteBatchedInserts": "true"}
     opts.update(properties or {})
     return opts
 
@@ -53,15 +53,11 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, partitions: int = MAX_C
     The bounds come from one ``min``/``max`` query pushed to the database;
     they only shape the ranges, never filter rows.
     """
-    base = spark.read.format("jdbc").option("url", url)
-    for key, value in (properties or {}).items():
-        base = base.option(key, value)
-    bounds = (base.option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-              .load().collect()[0])
-    reader = base.option("dbtable", table)
+    def reader() -> DataFrameReader:  # a new one for each load, as options stay on a reader
+        return spark.read.format("jdbc").options(url=url, **(properties or {}))
+
+    bounds = reader().option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").load().first()
     if bounds["lo"] is None:
-        return reader.load()
+        return reader().option("dbtable", table).load()
     upper = bounds["hi"] if bounds["hi"] > bounds["lo"] else bounds["lo"] + dt.timedelta(seconds=1)
-    for key, value in scan_options(bounds["lo"], upper, partitions, column).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    return reader().option("dbtable", table).options(**scan_options(bounds["lo"], upper, partitions, column)).load()
