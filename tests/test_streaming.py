@@ -99,3 +99,21 @@ def test_alert_changes_do_not_depend_on_arrival_order(spark):
         results.append(sorted((r.event, r.at, r.header_text) for r in alert_changes.current_events(spark, out).collect()))
     assert results[0] == results[1]
     assert [e for e, _, _ in results[0]] == ["new", "revised", "revised"]
+
+
+def test_window_is_written_once_when_the_watermark_passes_its_end(spark):
+    root, state, chk = (tempfile.mkdtemp(prefix="tp-") for _ in range(3))
+
+    def run(name: str, hours: float, trips: list[str]) -> list[tuple]:
+        at = T0 + dt.timedelta(hours=hours)
+        land(root, "current", name, current_file(at, trips, [60] * len(trips)), at)
+        ingest.run_to_end(hourly.start_hourly_windows(spark, root, state, chk))  # a restart for each file
+        return [(r.window_start.hour, r.row_count) for r in hourly.window_results(spark, state, closed_only=True).collect()]
+
+    assert run("f1.parquet", 0, ["t1"]) == []
+    assert run("f2.parquet", 0.5, ["t2", "t3"]) == []
+    assert run("f3.parquet", 2.9, ["t4"]) == []
+    assert run("f4.parquet", 3, ["t5"]) == [(12, 3)]
+    assert run("f5.parquet", 5, ["t6"]) == [(12, 3), (14, 1)]
+    everything = hourly.window_results(spark, state).collect()
+    assert [(r.window_start.hour, r.row_count) for r in everything] == [(12, 3), (14, 1), (15, 1), (17, 1)]

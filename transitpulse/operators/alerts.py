@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.measures import DELAY, is_dashboard_on_time, percent_1dp
 from transitpulse.functions.text import code_points_prefix, list_tokens
 from transitpulse.functions.timeparts import date_of, exact_seconds_between, instant
+from transitpulse.session import ensure_checkpoint_dir
 
 HEADER_DIGEST_CHARS = 80
 LATEST_ORDER = ("ingestion_ts", "snapshot_file", "file_row")
@@ -158,12 +159,16 @@ def alert_delay_impact(t: DataFrame, a: DataFrame) -> DataFrame:
     time) and per (route, day); an alert's period is cut into days, fully
     covered days use the day totals and the two edge days the per-time sums.
     So the range join touches pre-aggregated rows only, and a long alert costs
-    one row per day, not one per trip row.
+    one row per day on which there are trips, not one per trip row. The
+    per-time sums are checkpointed, so the trips are read once.
     """
+    ensure_checkpoint_dir(t.sparkSession)
     rows = t.filter(F.col(DELAY).isNotNull() & F.col("route_id").isNotNull())
     per_ts = (rows.groupBy("route_id", "ingestion_ts")
               .agg(F.sum(F.col(DELAY).cast("long")).alias("s"), F.count(F.lit(1)).alias("n"))
-              .withColumn("day", date_of("ingestion_ts")))
+              .withColumn("day", date_of("ingestion_ts")).checkpoint())
+    span = per_ts.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    first, last = F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")
     per_day = per_ts.groupBy("route_id", "day").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     per_route = per_day.groupBy("route_id").agg(F.sum("s").alias("total_s"), F.sum("n").alias("total_n"))
 
@@ -171,7 +176,8 @@ def alert_delay_impact(t: DataFrame, a: DataFrame) -> DataFrame:
     start, end = F.col("active_period_start"), F.col("active_period_end")
     periods = (route_tokens(latest.filter(start.isNotNull() & end.isNotNull() & (end > start)),
                             "alert_id", "active_period_start", "active_period_end")
-               .withColumn("day", F.explode(F.sequence(date_of(start), date_of(end)))))
+               .filter((date_of(start) <= last) & (date_of(end) >= first))
+               .withColumn("day", F.explode(F.sequence(F.greatest(date_of(start), first), F.least(date_of(end), last)))))
     periods = periods.withColumn(
         "full_day",
         (instant_of_day(F.col("day")) >= start) & (instant_of_day(F.date_add(F.col("day"), 1)) <= end))
@@ -222,8 +228,9 @@ def alert_coverage_gaps(anomaly_days: DataFrame, a: DataFrame) -> DataFrame:
 
     ``anomaly_days`` comes from ``route_delay_anomaly_days`` (one row per
     flagged route and day). The alert's repeated listings are reduced to
-    distinct periods before they meet the days. An alert covers a day when any of its listings names the route and its
-    stated period, with NULL bounds open, overlaps that UTC day.
+    distinct periods before they meet the days. An alert covers a day when any of
+    its listings names the route and its stated period, with NULL bounds open,
+    overlaps that UTC day.
     """
     days = anomaly_days.select("route_id", "service_date", "day_mean_s", "z")
     start, end = F.col("active_period_start"), F.col("active_period_end")

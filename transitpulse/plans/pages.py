@@ -17,6 +17,10 @@ from transitpulse.functions.measures import DELAY_BUCKETS
 from transitpulse.operators import alerts, dashboard, snapshot
 from transitpulse.operators.conform import union_snapshots
 from transitpulse.operators.files import ALERT_FEED, TRIP_FEED, latest_snapshot
+from transitpulse.session import scratch_path
+
+#: What the monitoring page's reports read.
+PAGE_COLUMNS = ("ingestion_ts", "trip_id", "route_id", "stop_id", "arrival_time", "arrival_delay")
 
 
 def _section(name: str, df: DataFrame, order: list) -> DataFrame:
@@ -27,8 +31,16 @@ def _section(name: str, df: DataFrame, order: list) -> DataFrame:
 
 
 def monitoring_page(t: DataFrame, as_of: dt.datetime | str, route_id: str, days_back: int = 7) -> DataFrame:
-    """Overview, route punctuality, hourly profile, delay histogram, route list and one route's stops."""
-    w = dashboard.recent_window(t, as_of, days_back)
+    """Overview, route punctuality, hourly profile, delay histogram, route list and one route's stops.
+
+    The window's rows are stored once, with the columns the reports need, and
+    every report but the route list reads that copy.
+    """
+    spark = t.sparkSession
+    w = dashboard.recent_window(t, as_of, days_back).select(*PAGE_COLUMNS)
+    copy = scratch_path(spark, "page-window")
+    w.write.parquet(copy)
+    w = spark.read.schema(w.schema).parquet(copy)
     sections = [
         _section("system_overview", dashboard.system_overview(w), [F.lit(1)]),
         _section("route_on_time", dashboard.route_on_time(w), [F.desc("on_time_pct"), "route_id"]),

@@ -1,14 +1,18 @@
-"""Current-state table of trip-stop predictions, merged snapshot batch by snapshot batch.
+"""Current-state table of trip-stop predictions, kept up to date snapshot batch by snapshot batch.
 
 Snapshot files are merged in landing order (modification time, then name),
 ``batch_files`` at a time. Per batch, the newest report per (trip, stop) is
-found with a map-side ``max(struct)`` aggregate and merged with the stored
-state by a full outer join on the key; the greater report wins (newer
-``ingestion_ts``, then ``snapshot_file``, then values), so an older report
-never overwrites a newer one and the end state does not depend on batch
-sizes or order. Each merged version is written together with the list of
-files it contains and committed atomically, so a restart skips files already
-merged and never merges one twice.
+found with a map-side ``max(struct)`` aggregate and appended as a run of its
+own, so a batch writes in proportion to its rows. Readers merge the runs: the
+greatest report wins (newer ``ingestion_ts``, then ``snapshot_file``, then
+values), so an older report never overwrites a newer one and the end state
+does not depend on batch sizes or order. Once the runs since the last full one
+hold as many rows as it does, all are merged into a new full run; that
+happens each time the table has doubled, so its cost stays in proportion to
+what was appended.
+
+Each run is written together with the list of files it contains and then
+committed, so a restart skips files already merged.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ STATE_SCHEMA = T.StructType([
     ])),
     T.StructField("route_id", T.StringType()),
 ])
+#: Ends the name of a run that holds the whole state.
+FULL = "-full"
 DONE_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType())])
 
 
@@ -63,69 +69,77 @@ def _newest(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*KEY).agg(best).select(*KEY, "m.rank", "m.route_id")
 
 
-def merge_batch(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Merge one batch of conformed rows (with ``snapshot_file``) into the state."""
-    incoming = _newest(_reports(batch_rows.filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull())))
-    s, i = state.alias("s"), incoming.alias("i")
-    newer = F.struct(F.col("i.rank"), F.col("i.route_id")) > F.struct(F.col("s.rank"), F.col("s.route_id"))
-    take_new = F.col("s.rank").isNull() | (F.col("i.rank").isNotNull() & newer)
-    merged = s.join(i, [F.col(f"s.{k}") == F.col(f"i.{k}") for k in KEY], "full_outer")
-    return merged.select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"i.{k}")).alias(k) for k in KEY],
-        F.when(take_new, F.col("i.rank")).otherwise(F.col("s.rank")).alias("rank"),
-        F.when(take_new, F.col("i.route_id")).otherwise(F.col("s.route_id")).alias("route_id"))
+def _run_path(table_dir: str, version: str, part: str) -> str:
+    return os.path.join(table_dir, version, part)
 
 
-def _version_paths(table_dir: str, version: str) -> tuple[str, str]:
-    base = os.path.join(table_dir, version)
-    return os.path.join(base, "state"), os.path.join(base, "merged_files")
+def live_runs(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed runs that make up the table: the newest full one and all after it."""
+    versions = tables.committed_versions(spark, table_dir)
+    full = [k for k, version in enumerate(versions) if version.endswith(FULL)]
+    return versions[full[-1]:] if full else versions
+
+
+def _read(spark: SparkSession, table_dir: str, runs: list[str], part: str, schema: T.StructType) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_run_path(table_dir, run, part) for run in runs])
 
 
 def read_state(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     """The committed state and the files it already contains."""
-    version = tables.current_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], STATE_SCHEMA), spark.createDataFrame([], DONE_SCHEMA)
-    state_path, done_path = _version_paths(table_dir, version)
-    return (spark.read.schema(STATE_SCHEMA).parquet(state_path),
-            spark.read.schema(DONE_SCHEMA).parquet(done_path))
+    runs = live_runs(spark, table_dir)
+    return (_newest(_read(spark, table_dir, runs, "state", STATE_SCHEMA)),
+            _read(spark, table_dir, runs, "merged_files", DONE_SCHEMA))
+
+
+def _append(spark: SparkSession, table_dir: str, state: DataFrame, files: DataFrame, suffix: str = "") -> None:
+    version = tables.new_version_name() + suffix
+    state.write.parquet(_run_path(table_dir, version, "state"))
+    files.write.parquet(_run_path(table_dir, version, "merged_files"))
+    tables.commit(spark, table_dir, version)
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge all runs into a full one if those after the last full run have grown to its size."""
+    runs = live_runs(spark, table_dir)
+    size = lambda some: _read(spark, table_dir, some, "state", STATE_SCHEMA).count()  # reads file footers only
+    if len(runs) > 1 and size(runs[1:]) >= size(runs[:1]):
+        _append(spark, table_dir, *read_state(spark, table_dir), FULL)
 
 
 def merge_snapshots(spark: SparkSession, rows: DataFrame, listing: DataFrame, table_dir: str,
                     file_pattern: str, batch_files: int = 64, max_batches: int | None = None) -> DataFrame:
-    """Merge every listed, not yet merged file into the state table, batch by batch.
+    """Merge every not yet merged file into the state table, batch by batch.
 
     ``rows`` are conformed trip rows with ``snapshot_file``. Rows are first
     tagged with their batch number (a join with the per-file batch table), so
-    each batch reads only its own rows. ``max_batches`` stops early, as a
-    scheduler's time budget would; a later call resumes where it stopped.
-    Returns the current state table.
+    each batch reads only its own rows. Rows of files that the listing lacks
+    come in a last batch. ``max_batches`` stops early, as a scheduler's time
+    budget would; a later call resumes where it stopped. Returns the current
+    state table.
     """
     ensure_checkpoint_dir(spark)
-    state, done = read_state(spark, table_dir)
-    todo = landing_batches(listing, file_pattern, batch_files).join(done, "snapshot_file", "left_anti")
-    todo = todo.checkpoint(eager=True)
+    _, done = read_state(spark, table_dir)
+    todo = landing_batches(listing, file_pattern, batch_files).join(done, "snapshot_file", "left_anti").checkpoint()
     # Batch numbers only (files / batch_files of them), never data rows.
     batches = [r["batch"] for r in todo.select("batch").distinct().orderBy("batch").collect()]
-    if not batches:
-        return current_state(state)
+    unlisted = batches[-1] + 1 if batches else 0
     # Tag every pending row with its batch once; each merge step then reads one partition.
     staged = scratch_path(spark, "merge-input")
-    pending = rows.join(todo, "snapshot_file")
+    pending = (rows.join(done, "snapshot_file", "left_anti").join(todo, "snapshot_file", "left")
+               .withColumn("batch", F.coalesce("batch", F.lit(unlisted))))
     pending.write.partitionBy("batch").parquet(staged)
     tagged = spark.read.schema(pending.schema).parquet(staged)
-    for n, batch in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch_files_df = todo.filter(F.col("batch") == batch).select("snapshot_file")
-        merged = merge_batch(state, tagged.filter(F.col("batch") == batch).drop("batch"))
-        version = tables.new_version_name()
-        state_path, done_path = _version_paths(table_dir, version)
-        merged.write.parquet(state_path)
-        done.unionByName(batch_files_df).write.parquet(done_path)
-        tables.commit(spark, table_dir, version)
-        state, done = read_state(spark, table_dir)
-    return current_state(state)
+    if not tagged.filter(F.col("batch") == unlisted).isEmpty():
+        batches.append(unlisted)
+    for batch in batches[:max_batches]:
+        own = tagged.filter(F.col("batch") == batch)
+        files = todo.filter(F.col("batch") == batch) if batch != unlisted else own
+        keyed = own.filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull())
+        _append(spark, table_dir, _newest(_reports(keyed)), files.select("snapshot_file").distinct())
+        compact(spark, table_dir)
+    return current_state(read_state(spark, table_dir)[0])
 
 
 def current_state(state: DataFrame) -> DataFrame:
