@@ -167,6 +167,29 @@ def test_retention_keeps_cutoff_and_is_idempotent(spark):
     assert once == twice == ["t2", "t3"]
 
 
+def test_retention_rewrites_the_cutoff_day_only(spark):
+    place = new_dir()
+    noon = dt.datetime(2026, 8, 1, 12, tzinfo=UTC)
+    rows = spark.createDataFrame([(noon + dt.timedelta(hours=12 * k), f"t{k}") for k in range(10)],
+                                 "ingestion_ts timestamp, trip_id string")
+    warehouse.load_trip_updates(spark, [rows], place, LOAD_TS)
+
+    def purge(cutoff):
+        left = warehouse.retention_purge(spark, place, cutoff, days=0).collect()
+        files = {os.path.basename(os.path.dirname(f)): f for f in warehouse.read_trip_table(spark, place).inputFiles()}
+        return sorted(int(r.trip_id[1:]) for r in left), files
+
+    everything, before = purge(noon)
+    assert everything == list(range(10))
+    left, after = purge(noon + dt.timedelta(days=1))
+    assert left == list(range(2, 10))
+    assert all(after[day] == before[day] for day in before if day > "ingestion_date=2026-08-02")
+    assert purge(noon + dt.timedelta(days=3))[0] == list(range(6, 10))
+    assert purge(noon)[0] == list(range(6, 10))  # an earlier cutoff brings nothing back
+    warehouse.load_trip_updates(spark, [rows], place, LOAD_TS)
+    assert purge(noon + dt.timedelta(days=4))[0] == [8, 9]
+
+
 def test_rollup_upserts_recomputed_dates(spark):
     place = new_dir()
     d1, d2 = dt.datetime(2026, 8, 1, 10, tzinfo=UTC), dt.datetime(2026, 8, 2, 10, tzinfo=UTC)
