@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from transitpulse.functions.timeparts import exact_seconds_between
 from transitpulse.session import ensure_checkpoint_dir
 
-MAX_ITERATIONS = 10_000
-
 
 def stop_adjacency(dedup: DataFrame) -> DataFrame:
     """Observed (from stop, to stop) pairs: count and mean running time in seconds.
@@ -53,8 +51,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stop_network_components(spark: SparkSession, adjacency: DataFrame,
-                            max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def stop_network_components(spark: SparkSession, adjacency: DataFrame) -> DataFrame:
     """Connected components of the undirected stop graph, labelled by their smallest stop id.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
@@ -68,7 +65,7 @@ def stop_network_components(spark: SparkSession, adjacency: DataFrame,
                          .filter(F.col("u") != F.col("v")).distinct())
     labels = _materialise(pairs.select(F.col("u").alias("v")).union(pairs.select("v")).distinct()
                           .withColumn("label", F.col("v")))
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
         lowest = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         parent = lowest.select(F.col("v").alias("label"), F.col("label").alias("grand"))
@@ -80,8 +77,6 @@ def stop_network_components(spark: SparkSession, adjacency: DataFrame,
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("component labels did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias("stop_id"), F.col("label").alias("component"), "component_size")
@@ -94,8 +89,7 @@ def busiest_stop(t: DataFrame) -> DataFrame:
             .orderBy(F.desc("n"), F.asc("stop_id")).limit(1).select("stop_id"))
 
 
-def fastest_travel_times(spark: SparkSession, adjacency: DataFrame, source: DataFrame,
-                         max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def fastest_travel_times(spark: SparkSession, adjacency: DataFrame, source: DataFrame) -> DataFrame:
     """Least total running time and fewest hops among least-time paths from ``source``.
 
     Frontier-based Bellman-Ford: each round relaxes only the edges leaving
@@ -109,7 +103,7 @@ def fastest_travel_times(spark: SparkSession, adjacency: DataFrame, source: Data
                                  F.col("mean_travel_s").alias("w")))
     best = _materialise(source.select("stop_id", F.lit(0.0).alias("travel_s"), F.lit(0).alias("hops")))
     frontier = best
-    for _ in range(max_iterations):
+    while True:
         offered = (frontier.join(edges, "stop_id")
                    .select(F.col("to").alias("stop_id"), (F.col("travel_s") + F.col("w")).alias("travel_s"),
                            (F.col("hops") + 1).alias("hops"))
@@ -124,6 +118,4 @@ def fastest_travel_times(spark: SparkSession, adjacency: DataFrame, source: Data
         best = _materialise(best.join(improved.select("stop_id"), "stop_id", "left_anti")
                             .unionByName(improved))
         frontier = improved
-    else:
-        raise RuntimeError("shortest paths did not converge")
     return best.select("stop_id", "travel_s", F.col("hops").cast("int").alias("hops")).orderBy("stop_id")
