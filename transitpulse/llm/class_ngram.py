@@ -2,8 +2,9 @@
 
 The probability of a token is that of its class after the class before it,
 times that of the word within its class. The most frequent words are put into
-classes by exchange clustering; all others belong to a class by their shape,
-so every word has one without a look-up.
+classes by exchange clustering. Every further word joins the class that raises
+the likelihood most, given the classes of its neighbours. Only unseen words and
+those seen once or twice belong to a class by their shape.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from transitpulse.llm.batches import map_slices, slices
 from transitpulse.llm.storage import stored
 
-#: Words that exchange clustering puts into classes, and the number of those classes.
+#: Words that exchange clustering starts the classes with, and the number of those classes.
 CLUSTERED_WORDS, CLASSES = 800, 40
-#: Words whose counts every task holds; the counts of all others are joined.
+#: Words seen less often have too few neighbours to choose a class by.
+LEAST_SEEN = 3
+#: Words whose counts and classes every task holds; those of all others are joined.
 HELD_WORDS = 200_000
 #: Distinct words that a task counts before it passes its counts on.
 COUNTED_AT_ONCE = 250_000
+#: Neighbours that a task collects before it counts them.
+NEIGHBOURS_AT_ONCE = 4_000_000
 ROUNDS = 8
 #: The end of a text as a token; no word holds white space.
 END = b"\n"
@@ -34,6 +39,8 @@ SMOOTHING = 0.5
 
 _LAST = np.array([3 if b >= 128 else 0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 2 for b in range(256)]).tolist()
 SHAPES = 32
+#: Stands in a line of classes for a word whose class is joined.
+JOINED = 255
 
 
 def shape(word: bytes) -> int:
@@ -48,15 +55,16 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Trained counts and probabilities; ``counts`` has every training word with its count."""
+    """Trained counts and probabilities."""
 
+    #: Count and class of every training word outside the exchange clustering.
     counts: DataFrame
     total: int
     distinct: int
     ends: int
     held: list[bytes]
     held_counts: np.ndarray
-    #: Class of each held word; clustered classes come first, then the shapes, then the end of a text.
+    #: Class of each held word; chosen classes come first, then the shapes, then the end of a text.
     held_classes: np.ndarray
     #: log10 probability of a class (column) after another (row).
     transitions: np.ndarray
@@ -80,6 +88,10 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], schema=schema)
 
 
+def _entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarray:
     """Class of each symbol so that classes predict their successors best.
 
@@ -90,7 +102,6 @@ def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds:
     own = np.where(fixed >= 0, fixed, np.arange(len(fixed)) % classes)
     total = int(own.max()) + 1 if len(own) else 0
     movable = np.flatnonzero(fixed < 0)
-    entropy = lambda x: x * np.log(np.maximum(x, 1))
     grid = np.zeros((total, total))
     np.add.at(grid, (own[:, None], own[None, :]), pairs)
     for _ in range(rounds):
@@ -106,13 +117,13 @@ def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds:
             grid[old, old] -= itself
             # Gain of each class k: its row and its column grow by the word's counts.
             rows, columns = grid[:classes], grid[:, :classes].T
-            gain = (entropy(rows + after) - entropy(rows)).sum(1) + (entropy(columns + before) - entropy(columns)).sum(1)
+            gain = (_entropy(rows + after) - _entropy(rows)).sum(1) + (_entropy(columns + before) - _entropy(columns)).sum(1)
             k = np.arange(classes)
             corner = grid[k, k]
-            gain += (entropy(corner + after[k] + before[k] + itself) - entropy(corner + after[k])
-                     - entropy(corner + before[k]) + entropy(corner))
+            gain += (_entropy(corner + after[k] + before[k] + itself) - _entropy(corner + after[k])
+                     - _entropy(corner + before[k]) + _entropy(corner))
             out, into = grid.sum(1)[:classes], grid.sum(0)[:classes]
-            gain -= (entropy(out + after.sum() + itself) - entropy(out)) + (entropy(into + before.sum() + itself) - entropy(into))
+            gain -= (_entropy(out + after.sum() + itself) - _entropy(out)) + (_entropy(into + before.sum() + itself) - _entropy(into))
             best = int(gain.argmax())
             moved += best != old
             own[w] = best
@@ -124,6 +135,26 @@ def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds:
     return own
 
 
+def best_classes(grid: np.ndarray, classes: int, sizes: np.ndarray, slots: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Class below ``classes`` that raises the likelihood most for each of several words, each moved alone.
+
+    ``grid`` has the successor counts between classes. Word i has the next
+    ``sizes[i]`` (1 or more) of ``slots`` with their counts ``n``: slot c is
+    class c after the word, and slot len(grid) + c is class c before it.
+    """
+    total, word = len(grid), np.repeat(np.arange(len(sizes)), sizes)
+    beside = np.vstack([grid[:classes].T, grid[:, :classes]])[slots]
+    gain = np.add.reduceat(_entropy(beside + n[:, None]) - _entropy(beside), np.cumsum(sizes) - sizes)
+    near = np.zeros((len(sizes), 2 * total))
+    near[word, slots] = n
+    after, before, corner = near[:, :classes], near[:, total:total + classes], grid.diagonal()[:classes]
+    gain += _entropy(corner + after + before) - _entropy(corner + after) - _entropy(corner + before) + _entropy(corner)
+    seen = near[:, :total].sum(1, keepdims=True)
+    for mass in (grid.sum(1)[:classes], grid.sum(0)[:classes]):
+        gain -= _entropy(mass + seen) - _entropy(mass)
+    return gain.argmax(1)
+
+
 def _least_held(counts: DataFrame) -> int:
     """The smallest count at which at most :data:`HELD_WORDS` words are as frequent, from a histogram on a log scale."""
     steps = 16
@@ -138,22 +169,118 @@ def _least_held(counts: DataFrame) -> int:
     return least
 
 
+def _further_words(texts: DataFrame, start: dict[bytes, int], grid: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word that is not in ``start``, by the classes beside it in all texts."""
+    total = len(grid)
+
+    def count_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        keys: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+            word, slot = np.divmod(key, 2 * total)
+            found = pa.array(list(numbers), pa.binary()).take(pa.array(word))
+            numbers.clear()
+            keys.clear()
+            return pa.RecordBatch.from_arrays([found, pa.array(slot, pa.int32()), pa.array(n, pa.int64())], ["word", "slot", "n"])
+
+        for batch in slices(batches):
+            words = [END]
+            for text in batch.column(0).to_pylist():
+                words += tokens(text)
+                words.append(END)
+            line = np.array([start[w] if w in start else CLASSES + shape(w) for w in words])
+            places = np.flatnonzero((line >= CLASSES) & (line < total - 1))
+            own = np.array([numbers.setdefault(words[k], len(numbers)) for k in places.tolist()], np.int64) * 2 * total
+            keys += [own + line[places + 1], own + total + line[places - 1]]
+            if len(numbers) >= COUNTED_AT_ONCE or sum(map(len, keys)) >= NEIGHBOURS_AT_ONCE:
+                yield counted()
+        yield counted()
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = batch.column(1).value_lengths().to_numpy()
+        slots, n = (part.to_numpy() for part in batch.column(1).flatten().flatten())
+        seen = np.add.reduceat(np.where(slots < total, n, 0), np.cumsum(sizes) - sizes)
+        by_shape = CLASSES + np.array([shape(w) for w in batch.column(0).to_pylist()])
+        own = np.where(seen < LEAST_SEEN, by_shape, best_classes(grid, CLASSES, sizes, slots, n))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen, pa.int64()), pa.array(own, pa.int32())],
+                                          ["word", "n", "class"])
+
+    beside = (texts.mapInArrow(count_neighbours, "word binary, slot int, n long").repartition("word")
+              .groupBy("word", "slot").agg(F.sum("n").alias("n"))
+              .groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("beside")))
+    return map_slices(beside, "word binary, n long, class int", choose, 500)
+
+
+def _lines(docs: DataFrame, held: list[bytes], held_counts: np.ndarray, held_classes: np.ndarray,
+           counts: DataFrame, name: str) -> DataFrame:
+    """The words of every text of ``docs`` as a line of classes.
+
+    ``line`` has one byte a word, :data:`JOINED` where a task doesn't hold the
+    word; ``picks`` has a number for each of those, by which ``counts`` and
+    ``classes`` list what the join found (0 and the shape for unseen words).
+    ``n_held`` and ``weight`` are the number of held words and the sum of their log10 counts.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, logs = {w: k for k, w in enumerate(held)}, np.log10(held_counts + SMOOTHING)
+        for batch in slices(batches):
+            rows, others, ends_at = [], [], [0]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = tokens(text)
+                ids = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
+                known, rest = ids[ids >= 0], {}
+                picks = [rest.setdefault(words[k], len(rest)) for k in np.flatnonzero(ids < 0).tolist()]
+                line = np.full(len(words), JOINED, np.uint8)
+                line[ids >= 0] = held_classes[known]
+                rows.append((doc_id, len(known), float(logs[known].sum()), line.tobytes(), np.array(picks, np.int32).tobytes()))
+                others += rest
+                ends_at.append(len(others))
+            flat = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array(map(shape, others), pa.int32())],
+                                              ["word", "shape"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)),
+                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), flat)],
+                ["doc_id", "n_held", "weight", "line", "picks", "others"])
+
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary()]
+    parts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+                   .mapInArrow(run, "doc_id long, n_held long, weight double, line binary, picks binary, "
+                                    "others array<struct<word:binary,shape:int>>")
+                   .withColumn("row", F.monotonically_increasing_id()), name)
+    found = (parts.select("row", F.posexplode("others").alias("place", "o")).select("row", "place", "o.*")
+             .join(counts, "word", "left")
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+                 "place", F.coalesce("n", F.lit(0)).alias("n"),
+                 F.coalesce("class", F.col("shape") + CLASSES).alias("class")))).alias("found")))
+    return parts.drop("others").join(found, "row", "left").select(
+        "doc_id", "n_held", "weight", "line", "picks", F.col("found.n").alias("counts"), F.col("found.class").alias("classes"))
+
+
+def _whole_line(line: bytes, picks: np.ndarray, classes: list[int] | None, end: int) -> np.ndarray:
+    """Classes of all words of a text, between two ends."""
+    whole = np.full(len(line) + 2, end)
+    whole[1:-1] = np.frombuffer(line, np.uint8)
+    if len(picks):
+        whole[whole == JOINED] = np.array(classes)[picks]
+    return whole
+
+
 def train(docs: DataFrame) -> ClassModel:
     """Train on the ``text`` of all of ``docs``; null and empty texts count as an end alone.
 
-    Word counts cover all texts and stay in a table in the checkpoint folder.
-    The driver gets up to :data:`HELD_WORDS` of the most frequent words and one grid of
-    successor counts between :data:`CLUSTERED_WORDS` words and the shapes.
+    Counts and classes cover the words of all texts and stay in tables in the
+    checkpoint folder. The driver gets about :data:`HELD_WORDS` of the most
+    frequent words and one grid of successor counts between
+    :data:`CLUSTERED_WORDS` words and the shapes.
     """
     texts = docs.select(F.col("text").cast("binary"))
     counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
                     "word-counts")
     ends = texts.count()
     size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
-    top = counts.filter(F.col("n") >= _least_held(counts)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    held, held_counts = top["word"].to_pylist(), top["n"].to_numpy().astype(np.int64)
-
-    clustered = held[:CLUSTERED_WORDS]
+    top = counts.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()
+    clustered = [bytes(r["word"]) for r in top]
     symbols = len(clustered) + SHAPES + 1
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,30 +295,44 @@ def train(docs: DataFrame) -> ClassModel:
         pair = np.flatnonzero(grid)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(grid[pair])], ["pair", "n"])
 
-    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(symbols * symbols)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(symbols, symbols)
+    def summed(pairs: DataFrame, side: int) -> np.ndarray:
+        found, grid = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow(), np.zeros(side * side)
+        grid[found["pair"].to_numpy()] = found["n"].to_numpy()
+        return grid.reshape(side, side)
+
+    pairs = summed(texts.mapInArrow(count_pairs, "pair long, n long"), symbols)
     fixed = np.concatenate([np.full(len(clustered), -1), CLASSES + np.arange(SHAPES + 1)])
     own = exchange_classes(pairs, fixed, CLASSES)
-
     total = CLASSES + SHAPES + 1
     grid = np.zeros((total, total))
     np.add.at(grid, (own[:, None], own[None, :]), pairs)
+
+    start = dict(zip([*clustered, END], [*own[:len(clustered)].tolist(), total - 1]))
+    further = stored(_further_words(texts, start, grid), "word-classes")
+    more = further.filter(F.col("n") >= _least_held(further)).toArrow()
+    held = clustered + more["word"].to_pylist()
+    held_counts = np.concatenate([np.array([r["n"] for r in top], np.int64), more["n"].to_numpy()])
+    held_classes = np.concatenate([own[:len(clustered)], more["class"].to_numpy()]).astype(np.int64)
+
+    def count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid = np.zeros(total * total, np.int64)
+        for batch in slices(batches):
+            for line, picks, classes in zip(*(column.to_pylist() for column in batch.columns)):
+                whole = _whole_line(line, np.frombuffer(picks, np.int32), classes, total - 1)
+                grid += np.bincount(whole[:-1] * total + whole[1:], minlength=len(grid))
+        pair = np.flatnonzero(grid)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(grid[pair])], ["pair", "n"])
+
+    lines = _lines(texts.withColumn("doc_id", F.lit(0)), held, held_counts, held_classes, further, "training-lines")
+    grid = summed(lines.select("line", "picks", "classes").mapInArrow(count_classes, "pair long, n long"), total)
     transitions = np.log10((grid + SMOOTHING) / (grid.sum(axis=1, keepdims=True) + SMOOTHING * total))
-    held_classes = np.array([own[k] if k < len(clustered) else CLASSES + shape(w) for k, w in enumerate(held)], np.int64)
     # Distinct words of each class; a shape also keeps room for one unseen word.
-    def count_shapes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(map(shape, batch.column(0).to_pylist()), pa.int32())], ["shape"])
-
-    distinct = np.zeros(total)
-    for row in map_slices(counts.select("word"), "shape int", count_shapes, 10_000).groupBy("shape").count().collect():
-        distinct[CLASSES + row["shape"]] = row["count"] + 1
-    for k, word in enumerate(clustered):
-        distinct[CLASSES + shape(word)] -= 1
-        distinct[own[k]] += 1
+    distinct = np.bincount(own[:len(clustered)], minlength=total)
+    distinct[CLASSES:-1] += 1
+    for row in further.groupBy("class").count().collect():
+        distinct[row["class"]] += row["count"]
     mass = grid.sum(axis=0) + SMOOTHING * np.maximum(distinct, 1)
-    return ClassModel(counts, int(size["total"]) + ends, size["distinct"] + (ends > 0), ends, held, held_counts,
+    return ClassModel(further, int(size["total"]) + ends, size["distinct"] + (ends > 0), ends, held, held_counts,
                       held_classes, transitions, mass)
 
 
@@ -203,56 +344,22 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     counts alone) and ``score`` (log10 probability under the class model). A
     null or empty text is an end alone. Repeated rows are scored each by itself.
     """
-    base_mass, mass, transitions = model.base_mass, model.class_mass, model.transitions
-    held, held_counts, held_classes, ends = model.held, model.held_counts, model.held_classes, model.ends
-    end_class = len(mass) - 1
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {w: k for k, w in enumerate(held)}
-        base = np.log10((held_counts + SMOOTHING) / base_mass)
-        emission = np.log10((held_counts + SMOOTHING) / mass[held_classes])
-        end_base = np.log10((ends + SMOOTHING) / base_mass)
-        for batch in slices(batches):
-            rows, others, ends_at = [], [], [0]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = tokens(text)
-                ids = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
-                places = np.flatnonzero(ids < 0)
-                rare = Counter(words[k] for k in places.tolist())
-                classes = np.full(len(words) + 2, end_class)
-                if len(held_classes):
-                    classes[1:-1] = held_classes[ids]
-                classes[places + 1] = [CLASSES + shape(words[k]) for k in places.tolist()]
-                known = ids[ids >= 0]
-                rows.append((doc_id, len(words) + 1, len(known) + (ends > 0), float(base[known].sum() + end_base),
-                             float(emission[known].sum() + transitions[classes[:-1], classes[1:]].sum())))
-                others.append(rare)
-                ends_at.append(ends_at[-1] + len(rare))
-            flat = pa.StructArray.from_arrays([
-                pa.array([w for rare in others for w in rare], pa.binary()),
-                pa.array([n for rare in others for n in rare.values()], pa.int64()),
-                pa.array([shape(w) for rare in others for w in rare], pa.int32())], ["word", "times", "shape"])
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)),
-                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), flat)],
-                ["doc_id", "n_tokens", "n_held", "base", "likely", "others"])
+    transitions, class_logs, ends = model.transitions, np.log10(model.class_mass), model.ends
+    base_log, end_log = np.log10(model.base_mass), np.log10(model.ends + SMOOTHING)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for doc_id, known, weight, line, picks, counts, classes in zip(*(column.to_pylist() for column in batch.columns)):
+            picks = np.frombuffer(picks, np.int32)
+            whole = _whole_line(line, picks, classes, len(class_logs) - 1)
+            if len(picks):
+                n = np.array(counts)[picks]
+                known, weight = known + int((n > 0).sum()), weight + np.log10(n + SMOOTHING).sum()
+            rows.append((doc_id, len(line) + 1, known + (ends > 0), float(weight + end_log - (len(line) + 1) * base_log),
+                         float(weight - class_logs[whole[1:-1]].sum() + transitions[whole[:-1], whole[1:]].sum())))
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                          ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    parts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                   .mapInArrow(run, "doc_id long, n_tokens long, n_held long, base double, likely double, "
-                                    "others array<struct<word:binary,times:long,shape:int>>")
-                   .withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    # The words that tasks don't hold: their counts come by a join.
-    shape_mass = F.array(*[F.lit(float(m)) for m in mass[CLASSES:-1]])
-    count = F.coalesce("n", F.lit(0)) + SMOOTHING
-    others = (parts.select("row", F.explode("others").alias("o")).select("row", "o.*")
-              .join(model.counts, "word", "left")
-              .groupBy("row").agg(
-                  F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-                  F.sum(F.col("times") * F.log10(count / base_mass)).alias("base_rest"),
-                  F.sum(F.col("times") * F.log10(count / F.get(shape_mass, "shape"))).alias("likely_rest")))
-    zero = F.lit(0.0)
-    return parts.join(others, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_held") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base") + F.coalesce("base_rest", zero)).alias("base_score"),
-        (F.col("likely") + F.coalesce("likely_rest", zero)).alias("score"))
+    lines = _lines(docs, model.held, model.held_counts, model.held_classes, model.counts, "text-lines")
+    return map_slices(lines, "doc_id long, n_tokens long, n_known long, base_score double, score double", run)
