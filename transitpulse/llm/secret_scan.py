@@ -19,9 +19,14 @@ ASSIGNED_CHARS, ACCESS_CHARS, HEX_CHARS = 6, 20, 24
 
 #: Strings that may be secrets by their looks alone; each holds a letter and a digit.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Placeholders, identifiers and counting sequences that look random but are public.
-ALLOWED = (r"(?i)example|sample|placeholder|change_?me|dummy|redacted|x{6}|0{8}|12345678|abcdefgh"
-           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^sha(1|256|512)-")
+#: What may join the parts of a candidate, as in paths and names.
+JOINT = r"[+/_=-]"
+#: Parts of candidates that look random but are public: a documented sample key, checksums, identifiers, and pieces
+#: between joints that hold a placeholder or a counting sequence.
+ALLOWED = (r"(?i)(?<![A-Za-z0-9])(?:[A-Za-z0-9+/]{30}EXAMPLEKEY"
+           r"|sha(?:1-[A-Za-z0-9+/_-]{27}|256-[A-Za-z0-9+/_-]{43}|512-[A-Za-z0-9+/_-]{86})={0,2}"
+           r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![A-Za-z0-9])"
+           r"|[A-Za-z0-9]*(?:example|sample|placeholder|change_?me|dummy|redacted|x{6}|0{8}|12345678|abcdefgh)[A-Za-z0-9]*)")
 WINDOW = 20
 #: Character classes from narrow to wide: name, pattern for the whole string, least entropy in bits a character.
 CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.0), ("alphanumeric", r"^[0-9A-Za-z]+$", 3.6), ("base64", r"", 3.8))
@@ -32,12 +37,12 @@ REDACTED = "[REDACTED]"
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
-def _spans(text: str, pattern: str, found: str, rank: int) -> Column:
+def _spans(text: Column, pattern: str, found: Column, rank: int) -> Column:
     """Every match of ``pattern`` with its place: ``found`` holds the matches, a split gives what lies between."""
-    between = F.split(F.col(text), pattern, -1)
+    between = F.split(text, pattern, -1)
     start = lambda s, x: s["at"] + F.length(x["between"])
     walked = F.aggregate(
-        F.arrays_zip(between.alias("between"), F.col(found).alias("found")),
+        F.arrays_zip(between.alias("between"), found.alias("found")),
         F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
         lambda s, x: F.when(x["found"].isNull(), s).otherwise(F.struct(
             (start(s, x) + F.length(x["found"])).alias("at"),
@@ -48,6 +53,31 @@ def _spans(text: str, pattern: str, found: str, rank: int) -> Column:
     return F.when(F.size(found) > 0, walked).otherwise(F.array().cast(_SPANS))
 
 
+def _uncovered(run: Column, known: Column) -> Column:
+    """Parts of a candidate, as (start, value), that neither ``known`` spans nor :data:`ALLOWED` cover.
+
+    A joint between such a part and what is cut out belongs to neither.
+    """
+    value, size = run["value"], F.length(run["value"])
+    joint = lambda at: F.substring(value, at, 1).rlike(JOINT).cast("int")
+    overlapping = F.transform(
+        F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"])),
+        lambda k: F.struct(F.greatest(k["start"] - run["start"], F.lit(0)).alias("start"),
+                           F.least(k["end"] - run["start"], size).alias("end")))
+    public = F.transform(_spans(value, ALLOWED, F.regexp_extract_all(value, F.lit(ALLOWED), F.lit(0)), 0),
+                         lambda a: F.struct(a["start"].alias("start"), a["end"].alias("end")))
+    cuts = F.transform(F.array_sort(F.concat(overlapping, public)), lambda c: F.struct(
+        (c["start"] - F.when(c["start"] > 0, joint(c["start"])).otherwise(0)).alias("start"),
+        (c["end"] + joint(c["end"] + 1)).alias("end")))
+    part = lambda start, end: F.struct((run["start"] + start).alias("start"),
+                                       F.substring(value, start + 1, F.greatest(end - start, F.lit(0))).alias("value"))
+    return F.aggregate(
+        cuts, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("parts")),
+        lambda s, c: F.struct(F.greatest(s["at"], c["end"]).alias("at"),
+                              F.concat(s["parts"], F.array(part(s["at"], c["start"]))).alias("parts")),
+        lambda s: F.concat(s["parts"], F.array(part(s["at"], size))))
+
+
 def _random_part(value: Column) -> Column:
     """First and last+1 character of ``value`` inside windows whose entropy reaches the bound of its class, or null.
 
@@ -90,9 +120,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, rank, end, value), by start, then kind.
 
     ``rank`` indexes :data:`KINDS`. Places are counted in code points and the
-    end is exclusive. Kinds may overlap one another; an ``entropy`` span never
-    overlaps a pattern's span, and none is made where the string is on the
-    allow-list. Null and empty texts have an empty array. All other columns
+    end is exclusive. Kinds may overlap one another; an ``entropy`` span lies in
+    what patterns' spans and the allow-list leave of a string. Null and empty texts have an empty array. All other columns
     pass through; one named ``secrets`` is replaced.
     """
     own = docs.columns
@@ -104,14 +133,14 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         work["hex"]: F.regexp_extract_all(text, F.lit(f"[0-9a-f]{{{HEX_CHARS},}}"), F.lit(0)),
         work["candidates"]: F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
     })
-    assigned = F.filter(_spans(work["text"], ASSIGN, work["assign"], 0),
+    assigned = F.filter(_spans(text, ASSIGN, F.col(work["assign"]), 0),
                         lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= ASSIGNED_CHARS)
     known = found.withColumn(work["known"], F.concat(
-        assigned, _spans(work["text"], f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}", work["access"], 1),
-        _spans(work["text"], f"[0-9a-f]{{{HEX_CHARS},}}", work["hex"], 2)))
-    suspects = F.filter(_spans(work["text"], CANDIDATE, work["candidates"], 3), lambda s:
-                        s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike(ALLOWED)
-                        & ~F.exists(F.col(work["known"]), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+        assigned, _spans(text, f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}", F.col(work["access"]), 1),
+        _spans(text, f"[0-9a-f]{{{HEX_CHARS},}}", F.col(work["hex"]), 2)))
+    suspicious = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (F.length(s["value"]) >= WINDOW)
+    runs = F.filter(_spans(text, CANDIDATE, F.col(work["candidates"]), 3), suspicious)
+    suspects = F.filter(F.flatten(F.transform(runs, lambda r: _uncovered(r, F.col(work["known"])))), suspicious)
     random = F.filter(F.transform(suspects, lambda s: F.struct(s.alias("s"), _random_part(s["value"]).alias("part"))),
                       lambda r: r["part"]["first"].isNotNull())
     spans = F.transform(random, lambda r: F.struct(
