@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import lru_cache
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import map_slices
-from transitpulse.llm.license_rules import PHRASES, Rule, build_rules
+from transitpulse.llm.license_rules import LEAD_WEIGHT, PHRASES, Rule, build_rules
 
 #: Bytes of a UTF-8 text in normal form: A-Z in lower case, ASCII other than letters and digits as spaces.
 NORMAL = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -42,9 +43,11 @@ def detections(text: bytes) -> list[tuple[int, int, Rule]]:
     """Rule matches in a normal form that no better match contains, by place.
 
     Only rules whose keyword occurs are tried. A match is dropped if it lies
-    inside a longer one, or on the same place as one of higher priority.
+    inside a longer one, or on the same place as one of higher priority. A rule
+    comes with the weight of its match.
     """
-    found = [(m.start(), m.end(), rule) for keyword, rules in _rules().items() if keyword in text
+    weighed = lambda m, rule: replace(rule, weight=round(rule.weight + LEAD_WEIGHT, 2)) if m.groupdict().get("lead") else rule
+    found = [(m.start(), m.end(), weighed(m, rule)) for keyword, rules in _rules().items() if keyword in text
              for rule in rules for m in rule.pattern.finditer(text)]
     kept, reach = [], -1
     for start, end, rule in sorted(found, key=lambda f: (f[0], -f[1], f[2].priority)):
