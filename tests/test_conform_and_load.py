@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import assert_same
+from comparison import assert_same
 from transitpulse.operators import trip_state
 from transitpulse.operators.conform import conform
 from transitpulse.plans import rollup, state_merge, tables, warehouse

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import duck_rows
+from comparison import duck_rows
 from transitpulse.plans import jobs
 
 

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, duck_rows
+from comparison import assert_same, duck_rows
 from transitpulse.plans import jobs, jobs_sql
 
 PAIRS = [
