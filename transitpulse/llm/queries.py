@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.llm import (byte_bpe, class_ngram, license_scan, packing, quality_ranking, secret_scan, simhash_dedup,
-                              vector_dedup, vector_search)
+from transitpulse.llm import (byte_bpe, class_ngram, exact_search, license_scan, packing, quality_ranking, secret_scan,
+                              simhash_dedup, vector_dedup, vector_search)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,9 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every one whose id is divisible by 20."""
     embeddings = table(spark, base_dir, "embeddings")
     return vector_search.nearest_neighbours(embeddings, embeddings.filter("vec_id % 20 = 0"), k=20)
+
+
+def highest_scoring_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 highest-scoring embeddings of every one whose id is divisible by 50, none missed."""
+    embeddings = table(spark, base_dir, "embeddings")
+    return exact_search.exact_top_k(embeddings, embeddings.filter("vec_id % 50 = 0"), k=5)

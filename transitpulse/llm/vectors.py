@@ -12,11 +12,15 @@ from transitpulse.llm.batches import matrix
 SAMPLE_ROWS = 20_000
 
 
+def is_finite(vector: str = "embedding") -> Column:
+    """True for vectors that are not null and hold finite numbers only."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is above infinity
+    return F.coalesce(finite, F.lit(False))
+
+
 def is_usable(vector: str = "embedding") -> Column:
     """True for vectors that are not null, not zero and hold finite numbers only."""
-    v = F.col(vector)
-    finite = F.forall(v, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is above infinity
-    return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
+    return is_finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
