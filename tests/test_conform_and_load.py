@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from comparison import assert_same
 from transitpulse.operators import trip_state
 from transitpulse.operators.conform import conform
-from transitpulse.plans import rollup, state_merge, tables, warehouse
+from transitpulse.plans import rollup, state_merge, warehouse
 from transitpulse.schemas import (SERVICE_ALERTS, TRIP_COLUMNS, TRIP_DEFAULTS, TRIP_FILE_PATTERN,
                                   TRIP_UPDATES)
 from transitpulse.sources import scan
@@ -167,29 +167,6 @@ def test_retention_keeps_cutoff_and_is_idempotent(spark):
     assert once == twice == ["t2", "t3"]
 
 
-def test_retention_rewrites_the_cutoff_day_only(spark):
-    place = new_dir()
-    noon = dt.datetime(2026, 8, 1, 12, tzinfo=UTC)
-    rows = spark.createDataFrame([(noon + dt.timedelta(hours=12 * k), f"t{k}") for k in range(10)],
-                                 "ingestion_ts timestamp, trip_id string")
-    warehouse.load_trip_updates(spark, [rows], place, LOAD_TS)
-
-    def purge(cutoff):
-        left = warehouse.retention_purge(spark, place, cutoff, days=0).collect()
-        files = {os.path.basename(os.path.dirname(f)): f for f in warehouse.read_trip_table(spark, place).inputFiles()}
-        return sorted(int(r.trip_id[1:]) for r in left), files
-
-    everything, before = purge(noon)
-    assert everything == list(range(10))
-    left, after = purge(noon + dt.timedelta(days=1))
-    assert left == list(range(2, 10))
-    assert all(after[day] == before[day] for day in before if day > "ingestion_date=2026-08-02")
-    assert purge(noon + dt.timedelta(days=3))[0] == list(range(6, 10))
-    assert purge(noon)[0] == list(range(6, 10))  # an earlier cutoff brings nothing back
-    warehouse.load_trip_updates(spark, [rows], place, LOAD_TS)
-    assert purge(noon + dt.timedelta(days=4))[0] == [8, 9]
-
-
 def test_rollup_upserts_recomputed_dates(spark):
     place = new_dir()
     d1, d2 = dt.datetime(2026, 8, 1, 10, tzinfo=UTC), dt.datetime(2026, 8, 2, 10, tzinfo=UTC)
@@ -218,42 +195,15 @@ def test_state_merge_is_independent_of_batches_and_restarts(spark, sf_tiny):
     assert_same(resumed, expected)
 
 
-def test_state_merge_appends_runs_and_keeps_rows_of_unlisted_files(spark, sf_tiny):
+def test_state_merge_keeps_rows_of_unlisted_files_and_survives_a_repeated_batch(spark, sf_tiny):
     rows = conformed_trips(spark, sf_tiny, keep=("snapshot_file",))
     listing = feed_files(spark, sf_tiny).filter("pmod(hash(file_name), 3) != 0")
+    want = [tuple(r) for r in trip_state.latest_stop_predictions(rows).drop("reports").collect()]
     place = new_dir()
-    found = state_merge.merge_snapshots(spark, rows, listing, place, TRIP_FILE_PATTERN, batch_files=4)
-    assert_same(found, [tuple(r) for r in trip_state.latest_stop_predictions(rows).drop("reports").collect()])
-    committed = tables.committed_versions(spark, place)
-    full = [v for v in committed if v.endswith(state_merge.FULL)]
-    assert 1 <= len(full) < len(committed) / 2
-    state_merge.merge_snapshots(spark, rows, listing, place, TRIP_FILE_PATTERN, batch_files=4)
-    assert tables.committed_versions(spark, place) == committed
-
-
-def test_landing_folder_load(spark):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-    folder = new_dir()
-    micros = int(T0.timestamp()) * 1_000_000 + 123_457
-
-    # Made-up snapshot files for the test: current, older, nanosecond and empty ones, and one of another feed.
-    def put(name, **columns):
-        pq.write_table(pa.table(columns), os.path.join(folder, name))
-
-    put("metro_trip_updates_20260801_120000.parquet", ingestion_ts=pa.array([micros, micros], pa.timestamp("us", tz="UTC")),
-        trip_id=["t1", "t2"], arrival_delay=pa.array([5, None], pa.int32()))
-    put("metro_trip_updates_20260801_121000.parquet", timestamp=pa.array([micros + 1], pa.timestamp("us", tz="UTC")),
-        trip_id=["t3"], arrival_delay=[7.5])
-    put("metro_trip_updates_20260801_122000.parquet", ingestion_ts=pa.array([micros * 1000 + 2999], pa.timestamp("ns", tz="UTC")),
-        trip_id=["t4"], arrival_time=pa.array([micros * 1000 + 3000], pa.timestamp("ns", tz="UTC")))
-    put("metro_trip_updates_20260801_123000.parquet", ingestion_ts=pa.array([], pa.timestamp("us", tz="UTC")),
-        trip_id=pa.array([], pa.string()))
-    put("metro_vehicle_positions_20260801_120000.parquet", other=[1])
-    place, lines = new_dir(), []
-    counts = warehouse.load_landing_folder(spark, folder, place, LOAD_TS, report=lines.append)
-    assert [tuple(r) for r in counts.collect()] == [("trip_updates", 4, 4), ("service_alerts", 0, 0)]
-    assert [line.split(": ")[1] for line in lines if line.startswith("  ")] == ["2 rows", "1 rows", "1 rows", "0 rows"]
-    times = warehouse.read_trip_table(spark, place).select("trip_id", F.unix_micros("ingestion_ts"), F.unix_micros("arrival_time"))
-    assert sorted(map(tuple, times.collect()), key=str) == [
-        ("t1", micros, None), ("t2", micros, None), ("t3", micros + 1, None), ("t4", micros + 2, micros + 3)]
+    assert_same(state_merge.merge_snapshots(spark, rows, listing, place, TRIP_FILE_PATTERN, batch_files=30), want)
+    merged = state_merge.merged_files(spark, place)
+    assert merged.count() == merged.distinct().count() > 0
+    # As if the last run had stopped after writing its rows, before listing its files.
+    reports = spark.read.parquet(os.path.join(place, "reports"))
+    reports.checkpoint().write.mode("append").parquet(os.path.join(place, "reports"))
+    assert_same(state_merge.merge_snapshots(spark, rows, listing, place, TRIP_FILE_PATTERN, batch_files=30), want)

@@ -9,6 +9,8 @@ rows replace the old ones (upsert by date).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,22 +49,28 @@ def changed_dates(new_rows: DataFrame, tz: str = "UTC") -> DataFrame:
     return new_rows.select(date_of("ingestion_ts", tz).alias("service_date")).distinct()
 
 
-def refresh_daily_kpis(spark: SparkSession, trips: DataFrame, rollup_dir: str,
-                       dates: DataFrame | None = None) -> DataFrame:
-    """Recompute the KPIs of ``dates`` (all dates when None) and upsert them into the rollup.
+def replace_dates(spark: SparkSession, trips: DataFrame, table_dir: str, schema: T.StructType,
+                  summarise: Callable[[DataFrame], DataFrame], dates: DataFrame | None = None) -> DataFrame:
+    """Recompute the rows of ``dates`` (all dates when None) in a table whose first column is the date.
 
-    ``dates`` has one row per date, a set bounded by the calendar, so it is
-    fetched and applied as a literal filter: on a table partitioned by
-    ``ingestion_date`` Spark then reads only those dates' folders. A date
-    that no longer has rows leaves the rollup.
+    ``summarise`` makes such rows from trip rows. ``dates`` has one row per
+    date, a set bounded by the calendar, so it is fetched and applied as a
+    literal filter: on a table partitioned by ``ingestion_date`` Spark then
+    reads only those dates' folders. A date that no longer has rows leaves the
+    table.
     """
-    scope = trips
-    kept = tables.read_current(spark, rollup_dir, KPI_SCHEMA).limit(0)
+    scope, kept = trips, tables.read_current(spark, table_dir, schema).limit(0)
     if dates is not None:
         days = [row["service_date"] for row in dates.select("service_date").distinct().collect()]
         day = F.col("ingestion_date") if "ingestion_date" in trips.columns else date_of("ingestion_ts")
         scope = trips.filter(day.isin(days))
-        kept = tables.read_current(spark, rollup_dir, KPI_SCHEMA).filter(~F.col("service_date").isin(days))
-    fresh = daily_kpis(scope).select(*KPI_SCHEMA.names)
-    tables.write_version(spark, kept.unionByName(fresh).coalesce(1), rollup_dir)
-    return tables.read_current(spark, rollup_dir, KPI_SCHEMA).orderBy("service_date")
+        kept = tables.read_current(spark, table_dir, schema).filter(~F.col(schema.names[0]).isin(days))
+    fresh = summarise(scope).select(*schema.names)
+    tables.write_version(spark, kept.unionByName(fresh).coalesce(1), table_dir)
+    return tables.read_current(spark, table_dir, schema)
+
+
+def refresh_daily_kpis(spark: SparkSession, trips: DataFrame, rollup_dir: str,
+                       dates: DataFrame | None = None) -> DataFrame:
+    """Recompute the KPIs of ``dates`` (all dates when None) and upsert them into the rollup."""
+    return replace_dates(spark, trips, rollup_dir, KPI_SCHEMA, daily_kpis, dates).orderBy("service_date")

@@ -1,51 +1,32 @@
 """Current-state table of trip-stop predictions, kept up to date snapshot batch by snapshot batch.
 
 Snapshot files are merged in landing order (modification time, then name),
-``batch_files`` at a time. Per batch, the newest report per (trip, stop) is
-found with a map-side ``max(struct)`` aggregate and appended as a run of its
-own, so a batch writes in proportion to its rows. Readers merge the runs: the
-greatest report wins (newer ``ingestion_ts``, then ``snapshot_file``, then
-values), so an older report never overwrites a newer one and the end state
-does not depend on batch sizes or order. Once the runs since the last full one
-hold as many rows as it does, all are merged into a new full run; that
-happens each time the table has doubled, so its cost stays in proportion to
-what was appended.
-
-Each run is written together with the list of files it contains and then
-committed, so a restart skips files already merged.
+``batch_files`` at a time. Each batch appends its newest report per (trip,
+stop) to a plain Parquet table, found with a ``max(struct)`` aggregate that
+combines before the shuffle. One such aggregate over all appended rows is the
+state: the greatest report wins (newer ``ingestion_ts``, then
+``snapshot_file``, then values), so an older report never overwrites a newer
+one, and neither batch sizes, order nor a repeated batch change the result.
+
+The files of a batch are listed after its rows are written. A run that stops
+in between merges the batch again, which adds nothing new.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from transitpulse.operators.files import global_ordinal
 from transitpulse.operators.trip_state import STATE_COLUMNS, prediction_rank
-from transitpulse.plans import tables
 from transitpulse.session import ensure_checkpoint_dir, scratch_path
 
 KEY = ("trip_id", "stop_id")
-STATE_SCHEMA = T.StructType([
-    T.StructField("trip_id", T.StringType()),
-    T.StructField("stop_id", T.StringType()),
-    T.StructField("rank", T.StructType([
-        T.StructField("ingestion_ts", T.TimestampType()),
-        T.StructField("snapshot_file", T.StringType()),
-        T.StructField("arrival_time", T.TimestampType()),
-        T.StructField("arrival_delay", T.IntegerType()),
-        T.StructField("departure_time", T.TimestampType()),
-        T.StructField("departure_delay", T.IntegerType()),
-        T.StructField("stop_sequence", T.IntegerType()),
-    ])),
-    T.StructField("route_id", T.StringType()),
-])
-#: Ends the name of a run that holds the whole state.
-FULL = "-full"
-DONE_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType())])
+STATE_SCHEMA = ("trip_id string, stop_id string, rank struct<ingestion_ts:timestamp,snapshot_file:string,arrival_time:timestamp,"
+                "arrival_delay:int,departure_time:timestamp,departure_delay:int,stop_sequence:int>, route_id string")
 
 
 def landing_batches(listing: DataFrame, file_pattern: str, batch_files: int) -> DataFrame:
@@ -60,52 +41,31 @@ def landing_batches(listing: DataFrame, file_pattern: str, batch_files: int) ->
                            F.floor((F.col("ordinal") - 1) / F.lit(batch_files)).cast("long").alias("batch"))
 
 
-def _reports(rows: DataFrame) -> DataFrame:
-    return rows.select(*KEY, prediction_rank().alias("rank"), "route_id")
-
-
 def _newest(reports: DataFrame) -> DataFrame:
-    best = F.max(F.struct(F.col("rank"), F.col("route_id"))).alias("m")
+    best = F.max(F.struct("rank", "route_id")).alias("m")
     return reports.groupBy(*KEY).agg(best).select(*KEY, "m.rank", "m.route_id")
 
 
-def _run_path(table_dir: str, version: str, part: str) -> str:
-    return os.path.join(table_dir, version, part)
-
-
-def live_runs(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed runs that make up the table: the newest full one and all after it."""
-    versions = tables.committed_versions(spark, table_dir)
-    full = [k for k, version in enumerate(versions) if version.endswith(FULL)]
-    return versions[full[-1]:] if full else versions
-
-
-def _read(spark: SparkSession, table_dir: str, runs: list[str], part: str, schema: T.StructType) -> DataFrame:
-    if not runs:
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows appended to ``path`` so far."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[_run_path(table_dir, run, part) for run in runs])
-
 
-def read_state(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The committed state and the files it already contains."""
-    runs = live_runs(spark, table_dir)
-    return (_newest(_read(spark, table_dir, runs, "state", STATE_SCHEMA)),
-            _read(spark, table_dir, runs, "merged_files", DONE_SCHEMA))
 
+def merged_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``snapshot_file`` of every file that the state holds."""
+    return _appended(spark, os.path.join(table_dir, "merged_files"), "snapshot_file string")
 
-def _append(spark: SparkSession, table_dir: str, state: DataFrame, files: DataFrame, suffix: str = "") -> None:
-    version = tables.new_version_name() + suffix
-    state.write.parquet(_run_path(table_dir, version, "state"))
-    files.write.parquet(_run_path(table_dir, version, "merged_files"))
-    tables.commit(spark, table_dir, version)
 
-
-def compact(spark: SparkSession, table_dir: str) -> None:
-    """Merge all runs into a full one if those after the last full run have grown to its size."""
-    runs = live_runs(spark, table_dir)
-    size = lambda some: _read(spark, table_dir, some, "state", STATE_SCHEMA).count()  # reads file footers only
-    if len(runs) > 1 and size(runs[1:]) >= size(runs[:1]):
-        _append(spark, table_dir, *read_state(spark, table_dir), FULL)
+def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current prediction of every trip at every stop."""
+    state = _newest(_appended(spark, os.path.join(table_dir, "reports"), STATE_SCHEMA))
+    return state.select(*KEY, "route_id", *[F.col(f"rank.{c}").alias(c) for c in STATE_COLUMNS if c != "route_id"],
+                        F.col("rank.ingestion_ts").alias("last_report_ts"))
 
 
 def merge_snapshots(spark: SparkSession, rows: DataFrame, listing: DataFrame, table_dir: str,
@@ -120,7 +80,7 @@ def merge_snapshots(spark: SparkSession, rows: DataFrame, listing: DataFrame, ta
     state table.
     """
     ensure_checkpoint_dir(spark)
-    _, done = read_state(spark, table_dir)
+    done = merged_files(spark, table_dir).distinct()
     todo = landing_batches(listing, file_pattern, batch_files).join(done, "snapshot_file", "left_anti").checkpoint()
     # Batch numbers only (files / batch_files of them), never data rows.
     batches = [r["batch"] for r in todo.select("batch").distinct().orderBy("batch").collect()]
@@ -136,13 +96,7 @@ def merge_snapshots(spark: SparkSession, rows: DataFrame, listing: DataFrame, ta
     for batch in batches[:max_batches]:
         own = tagged.filter(F.col("batch") == batch)
         files = todo.filter(F.col("batch") == batch) if batch != unlisted else own
-        keyed = own.filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull())
-        _append(spark, table_dir, _newest(_reports(keyed)), files.select("snapshot_file").distinct())
-        compact(spark, table_dir)
-    return current_state(read_state(spark, table_dir)[0])
-
-
-def current_state(state: DataFrame) -> DataFrame:
-    """The state as a keyed table of predictions."""
-    return state.select(*KEY, "route_id", *[F.col(f"rank.{c}").alias(c) for c in STATE_COLUMNS if c != "route_id"],
-                        F.col("rank.ingestion_ts").alias("last_report_ts"))
+        keyed = own.dropna(subset=list(KEY)).select(*KEY, prediction_rank().alias("rank"), "route_id")
+        _newest(keyed).write.mode("append").parquet(os.path.join(table_dir, "reports"))
+        files.select("snapshot_file").distinct().write.mode("append").parquet(os.path.join(table_dir, "merged_files"))
+    return read_state(spark, table_dir)
