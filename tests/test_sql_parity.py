@@ -10,7 +10,7 @@ import os
 import pytest
 
 from comparison import assert_same, duck_rows
-from transitpulse.plans import jobs, jobs_sql
+from transitpulse.plans import jobs, jobs_sql, service_jobs, service_sql
 
 PAIRS = [
     (jobs.recent_window_job, jobs_sql.RECENT_WINDOW),
@@ -86,6 +86,12 @@ PAIRS = [
     (jobs.union_snapshots_job, jobs_sql.LOAD_TRIP_UPDATES),
     (jobs.scan_feed_files_job, jobs_sql.LOAD_TRIP_UPDATES),
     (jobs.reset_tables_job, jobs_sql.RESET_TABLES),
+    (service_jobs.curated_trip_updates_job, service_sql.CURATED_TRIP_UPDATES),
+    (service_jobs.route_disruptions_job, service_sql.ROUTE_DISRUPTIONS),
+    (service_jobs.prediction_accuracy_by_lead_time_job, service_sql.PREDICTION_ACCURACY_BY_LEAD_TIME),
+    (service_jobs.skipped_stops_by_route_job, service_sql.SKIPPED_STOPS_BY_ROUTE),
+    (service_jobs.trip_history_table_job, service_sql.TRIP_HISTORY_TABLE),
+    (service_jobs.worst_trip_reports_job, service_sql.WORST_TRIP_REPORTS),
 ]
 
 # Reports whose order is part of their meaning.
