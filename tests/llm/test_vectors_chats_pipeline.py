@@ -38,14 +38,31 @@ def test_vector_groups_match_all_pairs(vectors, monkeypatch):
     while not (group == (low := np.where(close, group, 1 << 60).min(axis=1))).all():
         group = low
     links = close.sum(axis=1) - 1
-    assert sum(found[i]["n_links"] for i in ids) >= 0.99 * links.sum()
-    assert all(found[i]["n_links"] <= n for i, n in zip(ids, links))
-    assert np.mean([found[i]["component_id"] == g for i, g in zip(ids, group)]) > 0.98
+    assert [found[i]["n_links"] for i in ids] == links.tolist()
+    assert [found[i]["component_id"] for i in ids] == group.tolist()
     for i in (*range(3000, 3007), 4000):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
     assert len(found) == table.count()
 
 
+def test_links_count_for_both_ends_and_every_length(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_CELL", 20)  # many small cells, so that partners lie in different ones
+    rng = np.random.default_rng(9)
+    rows = [(100 * size + k, (np.ones(size) + 0.6 * rng.normal(size=size)).tolist(), 0, 0) for size in (8, 12) for k in range(size * 50)]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 0.93, target_recall=0.9).collect()
+    assert {r["n_links"] > 0 for r in found if not r["kept"]} == {True}
+    assert {r["vec_id"] for r in found if r["kept"] and r["n_links"]} == {r["component_id"] for r in found if not r["kept"]}
+    assert all(len({r["component_id"] for r in found if r["vec_id"] // 100 in own and r["n_links"]}) for own in (range(8, 12), range(12, 18)))
+    assert sum(r["n_links"] for r in found) % 2 == 0
+
+
+def test_copies_of_one_vector_are_compared_as_one(spark):
+    same = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, (1.0, 2.0, 3.0))).alias("embedding"),
+                                       F.lit(1).alias("label"))
+    found = vector_dedup.near_duplicates(same).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in found] == [(99_999, 0, 100_000)]
+
+
 def test_nearest_vectors_match_brute_force(vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_ROWS", 60)
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
@@ -107,6 +124,7 @@ def test_chat_windows_keep_to_the_budget_and_repeat_context(turns):
     for w in sized:
         new = chat_format.read_window(w["formatted"], 0)
         assert sum(-(-len(t.encode()) // 4) + chat_format.MARK_TOKENS for _, t in new) <= 256
+    assert chat_format.format_windows(table.filter("conv_id = 2"), budget=100_000).count() == 1  # what fits isn't cut
     first = chat_format.format_windows(table.filter("conv_id = 1"), budget=64).collect()
     assert all(w["formatted"].startswith("<|turn|>system<|text|>") for w in first)
 
@@ -123,6 +141,10 @@ def test_pipeline_drops_poor_texts_and_copies_and_secrets(spark, sf_small):
     assert {r["quality"]: r["count"] for r in judged}[1] >= 0.97 * real[1]
     twice = docs.filter("doc_id < 20").unionByName(docs.filter("doc_id < 20").withColumn("doc_id", F.col("doc_id") + 5000))
     assert copies(spark, twice, sf_small).filter("doc_id >= 5000").count() == 0
+    repeated = spark.createDataFrame([(1, "one two three four"), (1, "one two three four"), (2, "one two three four"), (2, "other words here now"),
+                                      (None, "one two three four"), (None, "none like it at all")], "doc_id long, text string")
+    assert sorted(copies(spark, repeated, sf_small).collect(), key=str) == [(1, "one two three four"), (2, "other words here now"),
+                                                                            (None, "none like it at all")]
     clean = secrets(spark, docs, sf_small)
     assert clean.columns == docs.columns and clean.count() == docs.count()
     assert clean.filter(r"text rlike '[0-9a-f]{24}' or n_chars != length(text)").count() == 0

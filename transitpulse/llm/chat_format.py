@@ -47,38 +47,41 @@ def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2,
     texts count as empty, and turns are ordered by ``turn`` (null first), then
     role and text. ``tokens`` gives the tokens of a turn's text.
 
-    Half of the budget is for new turns: running sums of their tokens are cut
-    at multiples of a quarter of it, and a turn longer than that quarter has a
-    window to itself. So a window depends on sums alone, not on the window
-    before it, and long conversations are formatted in parallel. Windows after the
-    first start with the conversation's system turn, if it opens with one, and
-    up to ``history_turns`` turns before the window that fit a quarter of the
-    budget. Only a turn longer than a quarter of the budget can make a window
-    larger than ``budget``.
+    A conversation that fits the budget is one window. Longer ones are cut by
+    running sums of tokens: new turns take half of the budget, and a turn
+    longer than a sixth of it has a window to itself. So a window depends on
+    sums alone, not on the window before it. Windows after the first start
+    with the conversation's system turn, if it opens with one, and up to
+    ``history_turns`` turns before the window that fit a sixth of the budget.
+    Only a turn longer than a sixth of the budget can make a window larger
+    than ``budget``.
 
     Returns ``conv_id``, ``window`` (grows along the conversation),
     ``formatted``, ``repeated`` (turns at the start that an earlier window has,
     too) and ``loss`` (array of start and end in characters: the texts of the
     assistant's new turns).
     """
-    quarter = budget // 4
+    unit = budget // 6
     text = F.coalesce(F.col("text"), F.lit(""))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sized = (turns.select("conv_id", F.col("turn"), F.coalesce(F.col("role"), F.lit("")).alias("role"), text.alias("text"),
                           ((estimated_tokens(text) if tokens is None else tokens) + MARK_TOKENS).cast("long").alias("n"))
-             .withColumn("long", (F.col("n") > quarter).cast("long")))
+             .withColumn("long", (F.col("n") > unit).cast("long")))
     summed = sized.select(
         "*", F.row_number().over(order).alias("place"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("at"),
         # Odd inside a long turn, even between long turns.
         (2 * F.sum("long").over(so_far) - F.col("long")).alias("stretch"),
-        F.first(F.when(F.col("role") == "system", F.struct("role", "text"))).over(so_far).alias("system"))
-    keyed = summed.withColumn("window", F.struct("stretch", F.floor(F.col("at") / quarter).alias("cell")))
+        F.first(F.when(F.col("role") == "system", F.struct("role", "text"))).over(so_far).alias("system"),
+        (F.sum("n").over(Window.partitionBy("conv_id")) <= budget).alias("fits"))
+    cell = lambda stretch, number: F.struct(stretch.cast("long").alias("stretch"), number.cast("long").alias("cell"))
+    keyed = summed.withColumn("window", F.when(F.col("fits"), cell(F.lit(0), F.lit(0))).otherwise(
+        cell(F.col("stretch"), F.floor(F.col("at") / (3 * unit)))))
     # A turn is history for a window that starts within the next few turns.
     ahead = [(F.lead("window", k).over(order), F.lead("at", k).over(order),
               F.lead("window", k - 1).over(order) if k > 1 else F.col("window")) for k in range(1, history_turns + 1)]
-    later = F.array_compact(F.array(*[F.when((start != last) & (at - F.col("at") <= quarter), start)
+    later = F.array_compact(F.array(*[F.when((start != last) & (at - F.col("at") <= unit), start)
                                       for start, at, last in ahead]).cast("array<struct<stretch:bigint,cell:bigint>>"))
     placed = keyed.select("conv_id", "place", "role", "text", "window", later.alias("later"),
                           F.when((F.lag("window").over(order) != F.col("window")), F.col("system")).alias("system"))

@@ -63,6 +63,9 @@ BARE = (
     ("apache-2.0", "apache", NAMED + r"(?:apache|asl)(?: version| v)? ?2(?: 0)?(?! [0-9])"),
     ("apache-2.0", "apache", r"apache (?:version |v ?)?2(?: 0)? licen[cs]ed?"),
     ("apache-1.1", "apache", NAMED + r"apache(?: version| v)? ?1 1"),
+    # "License: MIT", but not the end of one notice and the start of the next.
+    *((name, name, rf"licen[cs]e {name}(?! (?:[0-9]|licen[cs]|style|x11))") for name in ("mit", "isc", "bsd", "zlib")),
+    ("mit", "x11", r"mit x11"),
     ("mit", "mit", NAMED + r"mit"), ("mit", "mit", r"mit (?:licen[cs]ed|x11 licen[cs]e|style licen[cs]e)"),
     ("isc", "isc", NAMED + r"isc"), ("isc", "isc", r"isc (?:licen[cs]ed|style licen[cs]e)"),
     ("bsd", "bsd", NAMED + r"bsd"), ("bsd", "bsd", r"bsd (?:licen[cs]ed|style licen[cs]e)"),
@@ -110,9 +113,14 @@ class Rule:
     weight: float
 
 
-def _version(number: str) -> str:
+def _digits(number: str) -> str:
+    """A version number in normal form; a final zero may be missing."""
     whole, _, part = number.partition(".")
-    return rf" (?:version |v ?)?{whole}" + (rf"(?: {part})?" if part == "0" else rf" {part}" if part else r"(?: 0)?")
+    return whole + (rf"(?: {part})?" if part == "0" else rf" {part}" if part else r"(?: 0)?")
+
+
+def _version(number: str) -> str:
+    return r" (?:version |v ?)?" + _digits(number)
 
 
 def build_rules() -> tuple[Rule, ...]:
@@ -121,11 +129,16 @@ def build_rules() -> tuple[Rule, ...]:
     for name in SPDX:
         tag = re.sub("[-.]", " ", name.lower())
         drafts.append((SPDX_LABELS.get(name, name.lower()), "spdx", rf"spdx licen[cs]e identifier {tag}(?: only| or later)?", 0.95))
+    for name in SPDX:  # the further names of a tag such as "(MIT OR Apache-2.0)"
+        tag = re.sub("[-.]", " ", name.lower())
+        drafts.append((SPDX_LABELS.get(name, name.lower()), "spdx license identifier", rf"(?:or|and) {tag}(?: only| or later)?", 0.9))
     for label, keyword, name, versions in FAMILIES:
         drafts += [(f"{label}-{v}", keyword, LEAD + name + _version(v), 0.7) for v in versions]
     for label, short in SHORT.items():
         versions = {v for family, _, _, vs in FAMILIES if family == label for v in vs}
         drafts += [(f"{label}-{v}", short, LEAD + rf"(?:gnu )?{short}" + _version(v), 0.7) for v in sorted(versions)]
+        drafts += [(f"{label}-{v}", f"{short}v", LEAD + rf"(?:gnu )?{short}v{_digits(v)}", 0.7) for v in sorted(versions)]
+        drafts.append((label, short, rf"under (?:the )?(?:terms of (?:the )?)?(?:gnu )?{short}", 0.65))
     for version, (short, long) in product(CREATIVE_COMMONS_VERSIONS, reversed(CREATIVE_COMMONS)):
         label = f"cc-{short.replace(' ', '-')}-{version}"
         drafts += [(label, "cc by", LEAD + f"cc {short}" + _version(version), 0.7),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = (text or b"").translate(NORMAL).split()
             normal = b" %b " % b" ".join(words)
-            place = lambda at: normal.count(b" ", 0, at)
+            spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 32)
+            place = lambda at: int(np.searchsorted(spaces, at))
             rows.append({"doc_id": doc_id, "n_words": len(words),
                          "phrases": [{"start": place(at), "label": label} for at, label in phrase_places(normal)],
                          "detections": [{"start": place(a) - 1, "end": place(b), "label": r.label, "weight": r.weight}

@@ -101,7 +101,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` (with ``doc_id``, ``start`` and ``length``) plus ``sequence_id`` and ``offset``.
 
     The pieces of a sequence lie one after another from offset 0 and fill it
-    to at most ``capacity``. Full pieces are sequences of their own. The rest
+    to at most ``capacity``. Full pieces are sequences of their own, with odd
+    numbers, and need no packing. The rest
     is dealt into groups by a hash, each packed by best-fit decreasing; the
     number of groups follows the number of pieces. ``pieces`` is read twice
     and should be a stored table. Repeated documents are packed as often as
@@ -109,17 +110,20 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     names = pieces.columns
     groups = max(1, round(pieces.filter(F.col("length") < capacity).count() / GROUP_PIECES))
-    dealt = pieces.withColumn("group__", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    full, rest = F.col("length") >= capacity, F.col("length") < capacity
+    alone = pieces.filter(full).select("*", (2 * F.monotonically_increasing_id() + 1).alias("sequence_id"),
+                                       F.lit(0).cast("long").alias("offset"))
+    dealt = pieces.filter(rest).withColumn("group__", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
 
     def run(table: pa.Table) -> pa.Table:
         group = table["group__"][0].as_py()
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])  # the same result in any order of rows
         window, offset = best_fit(table["length"].to_numpy(), capacity)
-        return (table.select(names).append_column("sequence_id", pa.array(window * groups + group))
+        return (table.select(names).append_column("sequence_id", pa.array(2 * (window * groups + group)))
                 .append_column("offset", pa.array(offset)))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return dealt.groupBy("group__").applyInArrow(run, f"{fields}, sequence_id long, offset long")
+    return alone.unionByName(dealt.groupBy("group__").applyInArrow(run, f"{fields}, sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2, tokens: bool = True) -> DataFrame:

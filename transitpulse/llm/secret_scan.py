@@ -116,18 +116,18 @@ def _random_part(value: Column) -> Column:
                        step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
-def secret_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``secrets``: array of (start, rank, end, value), by start, then kind.
+def secret_spans(docs: DataFrame, into: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``into``: array of (start, rank, end, value), by start, then kind.
 
     ``rank`` indexes :data:`KINDS`. Places are counted in code points and the
     end is exclusive. Kinds may overlap one another; an ``entropy`` span lies in
     what patterns' spans and the allow-list leave of a string. Null and empty texts have an empty array. All other columns
-    pass through; one named ``secrets`` is replaced.
+    pass through; one named ``into`` is replaced.
     """
     own = docs.columns
     work = {n: f"{n}__of_scan" for n in ("text", "assign", "access", "hex", "candidates", "known")}
     text = F.col(work["text"])
-    found = docs.drop("secrets").withColumn(work["text"], F.coalesce(F.col("text"), F.lit(""))).withColumns({
+    found = docs.drop(into).withColumn(work["text"], F.coalesce(F.col("text"), F.lit(""))).withColumns({
         work["assign"]: F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)),
         work["access"]: F.regexp_extract_all(text, F.lit(f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}"), F.lit(0)),
         work["hex"]: F.regexp_extract_all(text, F.lit(f"[0-9a-f]{{{HEX_CHARS},}}"), F.lit(0)),
@@ -147,8 +147,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         (r["s"]["start"] + r["part"]["first"]).alias("start"), F.lit(3).alias("rank"),
         (r["s"]["start"] + r["part"]["last"]).alias("end"),
         F.substring(r["s"]["value"], r["part"]["first"] + 1, r["part"]["last"] - r["part"]["first"]).alias("value")))
-    return (known.withColumn("secrets", F.array_sort(F.concat(F.col(work["known"]), spans)))
-            .select(*[c for c in own if c != "secrets"], "secrets"))
+    return (known.withColumn(into, F.array_sort(F.concat(F.col(work["known"]), spans)))
+            .select(*[c for c in own if c != into], into))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -157,8 +157,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced as one. Texts without secrets, null texts
     included, stay as they are, and so do all columns.
     """
-    found = secret_spans(docs)
-    spans, text = F.col("secrets"), F.col("text")
+    found = secret_spans(docs, "secrets__of_scan")
+    spans, text = F.col("secrets__of_scan"), F.col("text")
     walked = F.aggregate(
         spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda s, x: F.struct(

@@ -10,14 +10,17 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import map_slices, matrix
 from transitpulse.llm.components import connected_components
+from transitpulse.llm.storage import stored
 from transitpulse.llm.vectors import centroids, is_usable, sample_matrix, squared_distances
 from transitpulse.session import ensure_checkpoint_dir
 
@@ -92,9 +95,11 @@ def fit_index(sample: np.ndarray, rows: int, threshold: float, target_recall: fl
 def _compare(homes: pa.Table, seekers: pa.Table, threshold: float) -> pa.Table:
     """Links of one block of searching vectors with one block of a cell.
 
-    Returns for each searching vector its number of partners here, and for
-    every linked vector an edge to the smallest one that it reaches inside
-    the two blocks; these edges connect what all pairs would.
+    Returns the number of partners found here, copies counted, for both ends
+    of a link; the vector of the cell has none for partners that it visits
+    itself, as it meets those there. For every linked vector comes an edge to
+    the smallest one that it reaches inside the two blocks; these edges
+    connect what all pairs would.
     """
     names = ["vec_id", "links", "a", "b"]
     nothing = pa.table({n: pa.array([], pa.int64()) for n in names})
@@ -118,66 +123,78 @@ def _compare(homes: pa.Table, seekers: pa.Table, threshold: float) -> pa.Table:
         if (moved == label).all():
             break
         label = moved
-    counts = close.sum(axis=1)
-    linked = np.flatnonzero(counts)
-    tail = [None] * len(linked)
-    return pa.table({
-        "vec_id": pa.array([*ids[linked].tolist(), *[None] * len(nodes)], pa.int64()),
-        "links": pa.array([*counts[linked].tolist(), *[None] * len(nodes)], pa.int64()),
-        "a": pa.array([*tail, *nodes.tolist()], pa.int64()),
-        "b": pa.array([*tail, *nodes[label].tolist()], pa.int64())})
+    cells = homes["cells"].combine_chunks()
+    visited = pc.list_parent_indices(cells).to_numpy() << 32 | cells.flatten().to_numpy()
+    one_way = ~np.isin(column << 32 | seekers["home"].to_numpy()[row], visited)
+    counts = (np.bincount(a, homes["copies"].to_numpy()[column], len(nodes))
+              + np.bincount(b[one_way], seekers["copies"].to_numpy()[row[one_way]], len(nodes))).astype(np.int64)
+    return pa.table([nodes, counts, nodes, nodes[label]], names)
 
 
-def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, target_recall: float = 0.99) -> DataFrame:
-    """Link vectors of one label at cosine ``threshold`` or more and group what is linked.
-
-    Reads ``vec_id`` (unique), ``embedding`` and ``label``. Returns ``vec_id``,
-    ``n_links`` (other vectors linked directly), ``component_id`` (smallest
-    ``vec_id`` reachable, itself included) and ``kept`` (it names its group),
-    one row per input row. Vectors with a null label, and vectors that are
-    null, zero or not finite, link with nothing; so do vectors whose length
-    differs from most. Links are verified in double precision, so none is
-    wrong; at least the share ``target_recall`` of them is expected to be found.
-
-    Cells with many vectors are cut into blocks, and blocks are compared two
-    by two; each comparison returns counts and at most one edge per vector,
-    never the pairs.
-    """
-    ensure_checkpoint_dir(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", "embedding", "label")
-    usable = rows.filter(is_usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    usable = usable.filter(F.size("embedding") == sizes["size"])
-    index = fit_index(unit(sample_matrix(usable, sizes["count"])), sizes["count"], threshold, target_recall)
+def _links(vectors: DataFrame, rows: int, threshold: float, target_recall: float) -> DataFrame:
+    """What :func:`_compare` finds for all ``rows`` vectors, which are distinct within a label and have one length."""
+    index = fit_index(unit(sample_matrix(vectors, rows)), rows, threshold, target_recall)
 
     def visit(batch: pa.RecordBatch) -> pa.RecordBatch:
         cells = [index.cells(v) for v in unit(matrix(batch.column(1)))] if batch.num_rows else []
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))],
-                                          ["vec_id", "embedding", "label", "cells"])
+                                          ["vec_id", "embedding", "label", "copies", "cells"])
 
-    visits = map_slices(usable.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-                                      F.col("label").cast("string").alias("label")),
-                        "vec_id long, embedding array<double>, label string, cells array<int>", visit).checkpoint()
-    homes = visits.select("vec_id", "embedding", "label", F.get("cells", F.lit(0)).alias("cell"))
+    visits = map_slices(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label", "copies"),
+                        "vec_id long, embedding array<double>, label string, copies long, cells array<int>", visit).checkpoint()
+    homes = visits.withColumn("cell", F.get("cells", F.lit(0)))
     blocks = homes.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
     keys = ["label", "cell", "home_block", "seek_block"]
     homes = (homes.join(blocks, ["label", "cell"])
-             .select("vec_id", "embedding", "label", "cell", own_block.alias("home_block"), every_block.alias("seek_block")))
-    seekers = (visits.select("vec_id", "embedding", "label", F.explode("cells").alias("cell")).join(blocks, ["label", "cell"])
-               .select("vec_id", "embedding", "label", "cell", every_block.alias("home_block"), own_block.alias("seek_block")))
+             .select("vec_id", "embedding", "copies", "cells", "label", "cell", own_block.alias("home_block"),
+                     every_block.alias("seek_block")))
+    seekers = (visits.select("vec_id", "embedding", "copies", "label", F.get("cells", F.lit(0)).alias("home"),
+                             F.explode("cells").alias("cell")).join(blocks, ["label", "cell"])
+               .select("vec_id", "embedding", "copies", "home", "label", "cell", every_block.alias("home_block"),
+                       own_block.alias("seek_block")))
     seekers = seekers.toDF(*seekers.columns)  # columns of its own, as both sides come from one table
-    found = (homes.groupBy(*keys).cogroup(seekers.groupBy(*keys))
-             .applyInArrow(lambda left, right: _compare(left, right, threshold),
-                           "vec_id long, links long, a long, b long").checkpoint())
-    links = found.filter("vec_id is not null").groupBy("vec_id").agg(F.sum("links").alias("found_links"))
-    groups = connected_components(found.filter("a is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
-    return (rows.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
-            .select("vec_id", F.coalesce("found_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+    return (homes.groupBy(*keys).cogroup(seekers.groupBy(*keys))
+            .applyInArrow(lambda left, right: _compare(left, right, threshold), "vec_id long, links long, a long, b long"))
+
+
+def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, target_recall: float = 0.99) -> DataFrame:
+    """Link vectors of one label at cosine ``threshold`` or more and group what is linked.
+
+    Reads ``vec_id`` (unique), ``embedding`` and ``label``. Returns ``vec_id``,
+    ``n_links`` (other vectors linked directly), ``component_id`` (smallest
+    ``vec_id`` reachable, itself included) and ``kept`` (it names its group),
+    one row per input row. Vectors with a null label, and vectors that are
+    null, zero or not finite, link with nothing. Vectors of different lengths
+    never link; each length has an index of its own. Links are verified in
+    double precision, so none is wrong; at least the share ``target_recall``
+    of them is expected to be found, each for both of its ends.
+
+    Equal vectors of a label are compared as one and counted as many. Cells
+    with many vectors are cut into blocks, and blocks are compared two by two;
+    each comparison returns one count and one edge per vector, never the
+    pairs.
+    """
+    ensure_checkpoint_dir(embeddings.sparkSession)
+    usable = is_usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    # Two 64-bit hashes stand for a vector, so that copies are matched without sending vectors again.
+    hashes = {f"hash_{seed}": F.when(usable, F.xxhash64(F.lit(seed), "embedding")) for seed in (1, 2)}
+    keys = ["label", *hashes]
+    rows = embeddings.select("vec_id", "embedding", F.col("label").cast("string").alias("label")).withColumns(hashes)
+    distinct = stored(rows.filter("hash_1 is not null").groupBy(*keys).agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")),
+        "distinct-vectors")
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    parts = [_links(distinct.filter(F.size("embedding") == own["size"]), own["count"], threshold, target_recall) for own in sizes]
+    nothing = embeddings.sparkSession.createDataFrame([], "vec_id long, links long, a long, b long")
+    found = reduce(DataFrame.unionByName, parts, nothing).checkpoint()
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("found_links"))
+    groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
+    known = (distinct.join(links, "vec_id", "left").join(groups, "vec_id", "left")
+             .select(*keys, (F.coalesce("found_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "vec_id").alias("component_id")))
+    return (rows.select("vec_id", *keys).join(known, keys, "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -8,6 +8,7 @@ near a border are in several lists, so a query needs to read few of them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,23 +155,27 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     Both have ``vec_id`` (unique) and ``embedding``. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score`` (inner product in double
     precision), ties to the smaller id; a query never finds its own id. Null,
-    zero and non-finite vectors take no part, nor do vectors whose length
-    differs from most. Every query gets ``k`` rows, or all others if there are
-    fewer.
+    zero and non-finite vectors take no part. Vectors of different lengths are
+    never compared; each length has an index of its own. Every query gets
+    ``k`` rows, or all others if there are fewer.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
-    result = "query_id long, best array<struct<away:double,vec_id:long>>"
     plain = lambda df: df.filter(is_usable() & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = plain(embeddings)
+    usable, asked = plain(embeddings), plain(queries)
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    stats = (usable.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("radius"))
-             .orderBy(F.desc("rows"), "size").first())
-    if stats is None:
-        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.filter(F.size("embedding") == stats["size"])
-    asked = plain(queries).filter(F.size("embedding") == stats["size"])
-    index = fit_lists(sample_matrix(usable, stats["rows"]), stats["rows"], stats["radius"], k, target_recall)
+    sizes = (usable.groupBy(F.size("embedding").alias("size"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("radius")).orderBy("size").collect())
+    of_size = lambda df, own: df.filter(F.size("embedding") == own["size"])
+    nothing = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, [_nearest_of_one_length(of_size(usable, own), of_size(asked, own), own["rows"], own["radius"],
+                                                                 k, target_recall) for own in sizes] or [nothing])
+
+
+def _nearest_of_one_length(usable: DataFrame, asked: DataFrame, rows: int, radius: float, k: int, target_recall: float) -> DataFrame:
+    """:func:`nearest_neighbours` over ``rows`` usable vectors of one length, the longest of norm ``radius``."""
+    result = "query_id long, best array<struct<away:double,vec_id:long>>"
+    index = fit_lists(sample_matrix(usable, rows), rows, radius, k, target_recall)
 
     def listed(df: DataFrame, choose) -> DataFrame:
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
