@@ -20,12 +20,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: the one with the smallest id, of repeated ids any one.
 
-    Rows that repeat an id share its fate, and rows without an id stay.
+    Rows are told apart by a number of their own, not by their id, so repeated
+    rows are copies like any other. Rows without an id come last.
     """
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    number = "row_number__"
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    copies = groups.filter("doc_id != component_id").select("component_id", F.col("doc_id").alias(number))
+    # The smallest number of a group names it and isn't among its copies yet.
+    members = stored(copies.unionByName(copies.select("component_id", F.col("component_id").alias(number)).distinct())
+                     .join(rows.select(number, "doc_id"), number), "copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
+    kept = members.groupBy("component_id").agg(first.alias(number))
+    return rows.join(members.join(kept, number, "left_anti"), number, "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

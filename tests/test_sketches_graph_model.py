@@ -192,3 +192,11 @@ def test_stop_clusters_explain_more_than_one_cluster(spark, sf_small):
         by_cluster.setdefault(cluster, []).append(profiles[stop])
     assert len(by_cluster) > 1
     assert sse(by_cluster) < sse({0: list(profiles.values())})
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    rows = spark.range(200).select(F.timestamp_seconds("id").alias("ingestion_ts"), F.lit("01").alias("route_id"),
+                                   *[F.lit(None).cast("string").alias(c) for c in TRIP_COLUMNS if c not in ("ingestion_ts", "route_id")])
+    copies = rows.crossJoin(spark.range(100).select())
+    for seed in range(5):
+        assert 143 <= sketches.stratified_delay_sample(copies, 0.01, seed=seed).count() <= 257

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+#: All characters that are white space in the Unicode sense (tabs, no-break spaces, ...).
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; ``trim`` only removes spaces."""
+    """Remove leading and trailing Unicode white space; plain ``trim`` only removes spaces."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def list_tokens(c: Column | str) -> Column:

@@ -21,14 +21,17 @@ NO_TRIP, NO_STOP = "no trip_id", "no stop_id"
 
 def standard_code(code: Column | str) -> Column:
     """A code without surrounding Unicode white space and with a-z in upper case; NULL if nothing is left."""
-    upper = F.translate(strip_unicode(code), string.ascii_lowercase, string.ascii_uppercase)
+    bare = strip_unicode(code)
+    # ``upper`` is faster, but changes letters other than a-z as well.
+    upper = F.when(F.octet_length(bare) == F.length(bare), F.upper(bare)).otherwise(
+        F.translate(bare, string.ascii_lowercase, string.ascii_uppercase))
     return F.nullif(upper, F.lit(""))
 
 
 def standard_route(route: Column | str) -> Column:
     """``standard_code`` of a route, single digits with a leading zero."""
     code = standard_code(route)
-    return F.when(code.rlike("^[0-9]$"), F.concat(F.lit("0"), code)).otherwise(code)
+    return F.when(code.isin(list(string.digits)), F.concat(F.lit("0"), code)).otherwise(code)
 
 
 def with_standard_codes(t: DataFrame) -> DataFrame:
@@ -36,10 +39,14 @@ def with_standard_codes(t: DataFrame) -> DataFrame:
     return t.withColumns({"route_id": standard_route("route_id"), "stop_id": standard_code("stop_id")})
 
 
+def is_blank(text: Column | str) -> Column:
+    """True for text that is NULL, empty or only white space."""
+    return F.coalesce(strip_unicode(text), F.lit("")) == ""
+
+
 def set_aside_reason() -> Column:
     """Why a row is unusable, or NULL. A missing route is no reason."""
-    no_trip = F.coalesce(strip_unicode("trip_id"), F.lit("")) == ""
-    return F.when(no_trip, NO_TRIP).when(standard_code("stop_id").isNull(), NO_STOP)
+    return F.when(is_blank("trip_id"), NO_TRIP).when(is_blank("stop_id"), NO_STOP)
 
 
 def usable_trip_updates(t: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def usable_trip_updates(t: DataFrame) -> DataFrame:
     Applied to its own rows it changes nothing. Repeats are combined in every
     map task before the shuffle, so a row repeated very often costs nothing.
     """
-    usable = t.select(*TRIP_COLUMNS).filter(set_aside_reason().isNull())
+    usable = t.select(*TRIP_COLUMNS).filter(~is_blank("trip_id") & ~is_blank("stop_id"))
     return with_standard_codes(usable).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
