@@ -7,6 +7,7 @@ without shuffles or Python on the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 JOINT = r"[+/_=-]"
 #: Parts of candidates that look random but are public: a documented sample key, checksums, identifiers, and pieces
 #: between joints that hold a placeholder or a counting sequence.
-ALLOWED = (r"(?i)(?<![A-Za-z0-9])(?:[A-Za-z0-9+/]{30}EXAMPLEKEY"
+ALLOWED = (r"(?i:(?<![A-Za-z0-9])(?:[A-Za-z0-9+/]{30}EXAMPLEKEY"
            r"|sha(?:1-[A-Za-z0-9+/_-]{27}|256-[A-Za-z0-9+/_-]{43}|512-[A-Za-z0-9+/_-]{86})={0,2}"
            r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![A-Za-z0-9])"
-           r"|[A-Za-z0-9]*(?:example|sample|placeholder|change_?me|dummy|redacted|x{6}|0{8}|12345678|abcdefgh)[A-Za-z0-9]*)")
+           r"|[A-Za-z0-9]*(?:example|sample|placeholder|change_?me|dummy|redacted|x{6}|0{8}|12345678|abcdefgh)[A-Za-z0-9]*))")
+LONG_ACCESS, LONG_HEX = f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}", f"[0-9a-f]{{{HEX_CHARS},}}"
+#: What is cut out of a candidate, with a joint at either end.
+KNOWN_PARTS = f"{JOINT}?(?:{ALLOWED}|{LONG_HEX}|{LONG_ACCESS}){JOINT}?"
+#: Takes the place of assigned secrets while candidates are looked for; no candidate holds it.
+COVER = "\x01"
 WINDOW = 20
 #: Character classes from narrow to wide: name, pattern for the whole string, least entropy in bits a character.
 CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.0), ("alphanumeric", r"^[0-9A-Za-z]+$", 3.6), ("base64", r"", 3.8))
@@ -34,48 +40,62 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "entropy")
 REDACTED = "[REDACTED]"
 
-_SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
+_SPAN = "struct<start:int,rank:int,end:int,value:string>"
+_SPANS = f"array<{_SPAN}>"
+#: Parts of a text that are placed one after another; a growing list is copied at each step, so it must stay short.
+CHUNK = 128
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _placed(parts: Column, span: Callable[[Column, Column], Column], start: Column) -> Column:
+    """``span(place, part)`` for consecutive ``parts`` of a text (see :func:`_cut`) from ``start`` on.
+
+    Chunks of parts are measured first and then placed each for itself, so the
+    time follows the number of parts.
+    """
+    length = lambda x: F.length(x["between"]) + F.coalesce(F.length(x["found"]), F.lit(0))
+    chunks = lambda p: F.transform(F.sequence(F.lit(0), F.size(p) - 1, F.lit(CHUNK)), lambda k: F.slice(p, k + 1, CHUNK))
+
+    def walk(items: Column, at: Column, size: Callable[[Column], Column], found: Callable[[Column, Column], Column], kind: str) -> Column:
+        return F.aggregate(items, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("found")), lambda s, x: F.struct(
+            (s["at"] + size(x)).alias("at"), F.concat(s["found"], F.array(found(s["at"], x))).alias("found")), lambda s: s["found"])
+
+    def place(cut: Column) -> Column:
+        sizes = F.transform(cut, lambda chunk: F.aggregate(chunk, F.lit(0), lambda s, x: s + length(x)))
+        starts = walk(sizes, start, lambda n: n, lambda at, _: at, "int")
+        return F.flatten(F.zip_with(cut, starts, lambda chunk, at: walk(chunk, at, length, span, _SPAN)))
+
+    return _bound(_bound(parts, chunks), place)
+
+
+def _span(start: Column, rank: int, value: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+
+def _cut(text: Column, pattern: str, found: Column) -> Column:
+    """What lies before each match of ``pattern`` and the match, then the rest with a null; ``found`` holds the matches."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("between"), found.alias("found"))
 
 
 def _spans(text: Column, pattern: str, found: Column, rank: int) -> Column:
-    """Every match of ``pattern`` with its place: ``found`` holds the matches, a split gives what lies between."""
-    between = F.split(text, pattern, -1)
-    start = lambda s, x: s["at"] + F.length(x["between"])
-    walked = F.aggregate(
-        F.arrays_zip(between.alias("between"), found.alias("found")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-        lambda s, x: F.when(x["found"].isNull(), s).otherwise(F.struct(
-            (start(s, x) + F.length(x["found"])).alias("at"),
-            F.concat(s["spans"], F.array(F.struct(
-                start(s, x).alias("start"), F.lit(rank).alias("rank"),
-                (start(s, x) + F.length(x["found"])).alias("end"), x["found"].alias("value")))).alias("spans"))),
-        lambda s: s["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(F.array().cast(_SPANS))
+    """Every match of ``pattern`` with its place; ``found`` holds the matches."""
+    placed = _placed(_cut(text, pattern, found), lambda at, x: F.when(
+        x["found"].isNotNull(), _span(at + F.length(x["between"]), rank, x["found"])), F.lit(0))
+    return F.when(F.size(found) > 0, F.array_compact(placed)).otherwise(F.array().cast(_SPANS))
 
 
-def _uncovered(run: Column, known: Column) -> Column:
-    """Parts of a candidate, as (start, value), that neither ``known`` spans nor :data:`ALLOWED` cover.
+def _uncovered(run: Column) -> Column:
+    """Parts of a candidate that neither other patterns nor :data:`ALLOWED` match.
 
     A joint between such a part and what is cut out belongs to neither.
     """
-    value, size = run["value"], F.length(run["value"])
-    joint = lambda at: F.substring(value, at, 1).rlike(JOINT).cast("int")
-    overlapping = F.transform(
-        F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"])),
-        lambda k: F.struct(F.greatest(k["start"] - run["start"], F.lit(0)).alias("start"),
-                           F.least(k["end"] - run["start"], size).alias("end")))
-    public = F.transform(_spans(value, ALLOWED, F.regexp_extract_all(value, F.lit(ALLOWED), F.lit(0)), 0),
-                         lambda a: F.struct(a["start"].alias("start"), a["end"].alias("end")))
-    cuts = F.transform(F.array_sort(F.concat(overlapping, public)), lambda c: F.struct(
-        (c["start"] - F.when(c["start"] > 0, joint(c["start"])).otherwise(0)).alias("start"),
-        (c["end"] + joint(c["end"] + 1)).alias("end")))
-    part = lambda start, end: F.struct((run["start"] + start).alias("start"),
-                                       F.substring(value, start + 1, F.greatest(end - start, F.lit(0))).alias("value"))
-    return F.aggregate(
-        cuts, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("parts")),
-        lambda s, c: F.struct(F.greatest(s["at"], c["end"]).alias("at"),
-                              F.concat(s["parts"], F.array(part(s["at"], c["start"]))).alias("parts")),
-        lambda s: F.concat(s["parts"], F.array(part(s["at"], size))))
+    value = run["value"]
+    parts = _cut(value, KNOWN_PARTS, F.regexp_extract_all(value, F.lit(KNOWN_PARTS), F.lit(0)))
+    return _placed(parts, lambda at, x: _span(at, 3, x["between"]), run["start"])
 
 
 def _random_part(value: Column) -> Column:
@@ -125,29 +145,31 @@ def secret_spans(docs: DataFrame, into: str = "secrets") -> DataFrame:
     pass through; one named ``into`` is replaced.
     """
     own = docs.columns
-    work = {n: f"{n}__of_scan" for n in ("text", "assign", "access", "hex", "candidates", "known")}
-    text = F.col(work["text"])
+    work = {n: f"{n}__of_scan" for n in ("text", "assign", "access", "hex", "open", "candidates")}
+    text, assigns = F.col(work["text"]), F.col(work["assign"])
+    is_secret = lambda match: F.length(F.regexp_extract(match, ASSIGN, 2)) >= ASSIGNED_CHARS
+    covered = F.transform(_cut(text, ASSIGN, assigns), lambda x: F.concat(x["between"], F.coalesce(
+        F.when(is_secret(x["found"]), F.repeat(F.lit(COVER), F.length(x["found"]))).otherwise(x["found"]), F.lit(""))))
     found = docs.drop(into).withColumn(work["text"], F.coalesce(F.col("text"), F.lit(""))).withColumns({
         work["assign"]: F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)),
-        work["access"]: F.regexp_extract_all(text, F.lit(f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}"), F.lit(0)),
-        work["hex"]: F.regexp_extract_all(text, F.lit(f"[0-9a-f]{{{HEX_CHARS},}}"), F.lit(0)),
-        work["candidates"]: F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
-    })
-    assigned = F.filter(_spans(text, ASSIGN, F.col(work["assign"]), 0),
-                        lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= ASSIGNED_CHARS)
-    known = found.withColumn(work["known"], F.concat(
-        assigned, _spans(text, f"AKIA[A-Z0-9]{{{ACCESS_CHARS - 4},}}", F.col(work["access"]), 1),
-        _spans(text, f"[0-9a-f]{{{HEX_CHARS},}}", F.col(work["hex"]), 2)))
+        work["access"]: F.regexp_extract_all(text, F.lit(LONG_ACCESS), F.lit(0)),
+        work["hex"]: F.regexp_extract_all(text, F.lit(LONG_HEX), F.lit(0)),
+    # The text without assigned secrets and a joint before them, all else in its place.
+    }).withColumn(work["open"], F.when(F.size(assigns) > 0, F.regexp_replace(
+        F.array_join(covered, ""), f"{JOINT}(?={COVER})", COVER)).otherwise(text)).withColumn(
+        work["candidates"], F.regexp_extract_all(work["open"], F.lit(CANDIDATE), F.lit(0)))
+    known = F.concat(F.filter(_spans(text, ASSIGN, assigns, 0), lambda s: is_secret(s["value"])),
+                     _spans(text, LONG_ACCESS, F.col(work["access"]), 1), _spans(text, LONG_HEX, F.col(work["hex"]), 2))
     suspicious = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (F.length(s["value"]) >= WINDOW)
-    runs = F.filter(_spans(text, CANDIDATE, F.col(work["candidates"]), 3), suspicious)
-    suspects = F.filter(F.flatten(F.transform(runs, lambda r: _uncovered(r, F.col(work["known"])))), suspicious)
+    runs = F.filter(_spans(F.col(work["open"]), CANDIDATE, F.col(work["candidates"]), 3), suspicious)
+    suspects = F.filter(F.flatten(F.transform(runs, _uncovered)), suspicious)
     random = F.filter(F.transform(suspects, lambda s: F.struct(s.alias("s"), _random_part(s["value"]).alias("part"))),
                       lambda r: r["part"]["first"].isNotNull())
     spans = F.transform(random, lambda r: F.struct(
         (r["s"]["start"] + r["part"]["first"]).alias("start"), F.lit(3).alias("rank"),
         (r["s"]["start"] + r["part"]["last"]).alias("end"),
         F.substring(r["s"]["value"], r["part"]["first"] + 1, r["part"]["last"] - r["part"]["first"]).alias("value")))
-    return (known.withColumn(into, F.array_sort(F.concat(F.col(work["known"]), spans)))
+    return (found.withColumn(into, F.array_sort(F.concat(known, spans)))
             .select(*[c for c in own if c != into], into))
 
 
