@@ -19,9 +19,10 @@ def write_trip_history(trips: DataFrame, table: str, path: str, buckets: int = B
     """Write ``trips`` to ``path``, bucketed by ``trip_id``, and make it the catalog's ``table``; returns the table.
 
     Grouping or joining the table by trip, or by trip and stop, needs no
-    shuffle, and lookups read a few pages. All rows stay, repeats and NULL trips included. ``path`` must be
-    new; an older copy stays where it is, and readers see it until the new one
-    is complete. Trips with very many rows are written by several tasks.
+    shuffle, and lookups read a few pages. All rows stay, repeats and NULL
+    trips included. ``path`` must be new; an older copy stays where it is, and
+    readers see it until the new one is complete. Trips with very many rows are
+    written by several tasks.
     """
     spark = trips.sparkSession
     arranged = trips.select(*TRIP_COLUMNS).hint("rebalance", buckets, "trip_id")
