@@ -1,10 +1,12 @@
 """Language-model scores from a class-based bigram model (Brown classes).
 
 The probability of a token is that of its class after the class before it,
-times that of the word within its class. The most frequent words are put into
-classes by exchange clustering. Every further word joins the class that raises
-the likelihood most, given the classes of its neighbours. Only unseen words and
-those seen once or twice belong to a class by their shape.
+times that of the word within its class. The number of classes follows the
+vocabulary. Exchange clustering starts with the most frequent words, in memory.
+Then all frequent words are exchanged in passes over the whole corpus, until the
+likelihood stops growing, and each rarer word joins the class that fits its
+neighbours best. Only unseen words and those seen once or twice belong to a
+class by their shape.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +25,25 @@ from pyspark.sql import functions as F
 from transitpulse.llm.batches import map_slices, slices
 from transitpulse.llm.storage import stored
 
-#: Words that exchange clustering starts the classes with, and the number of those classes.
-CLUSTERED_WORDS, CLASSES = 800, 40
+#: Words that exchange clustering starts with.
+FIRST_WORDS = 800
 #: Words seen less often have too few neighbours to choose a class by.
 LEAST_SEEN = 3
-#: Words whose counts and classes every task holds; those of all others are joined.
+#: Words whose counts and classes every task holds and passes exchange; those of all others are joined.
 HELD_WORDS = 200_000
 #: Distinct words that a task counts before it passes its counts on.
 COUNTED_AT_ONCE = 250_000
 #: Neighbours that a task collects before it counts them.
 NEIGHBOURS_AT_ONCE = 4_000_000
 ROUNDS = 8
-#: The end of a text as a token; no word holds white space.
-END = b"\n"
+#: Gain in log likelihood for each token below which passes end.
+LEAST_GAIN = 0.005
+#: Words whose neighbours are summed together, and tasks whose counts are summed at once.
+BLOCK_WORDS, FAN_IN = 256, 256
 SMOOTHING = 0.5
 
 _LAST = np.array([3 if b >= 128 else 0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 2 for b in range(256)]).tolist()
 SHAPES = 32
-#: Stands in a line of classes for a word whose class is joined.
-JOINED = 255
 
 
 def shape(word: bytes) -> int:
@@ -55,17 +58,21 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Trained counts and probabilities."""
+    """Trained counts and probabilities.
 
-    #: Count and class of every training word outside the exchange clustering.
+    Texts are lines of symbols: one for each held word, then one for each shape
+    (all other words), then the end of a text.
+    """
+
+    #: Count and class of every training word that is not held.
     counts: DataFrame
     total: int
     distinct: int
     ends: int
     held: list[bytes]
     held_counts: np.ndarray
-    #: Class of each held word; chosen classes come first, then the shapes, then the end of a text.
-    held_classes: np.ndarray
+    #: Class of each symbol; chosen classes come first, then the shapes, then the end of a text.
+    classes: np.ndarray
     #: log10 probability of a class (column) after another (row).
     transitions: np.ndarray
     #: Denominator of a word's probability within its class.
@@ -135,24 +142,29 @@ def exchange_classes(pairs: np.ndarray, fixed: np.ndarray, classes: int, rounds:
     return own
 
 
-def best_classes(grid: np.ndarray, classes: int, sizes: np.ndarray, slots: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Class below ``classes`` that raises the likelihood most for each of several words, each moved alone.
+def best_classes(grid: np.ndarray, classes: int, near: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Class below ``classes`` that predicts the neighbours of each of several words best.
 
-    ``grid`` has the successor counts between classes. Word i has the next
-    ``sizes[i]`` (1 or more) of ``slots`` with their counts ``n``: slot c is
-    class c after the word, and slot len(grid) + c is class c before it.
+    ``grid`` has the successor counts between classes. Row i of ``near`` counts
+    the classes after word i, then those before it. A word's own counts are
+    taken out of its present class ``own[i]`` before that is compared.
     """
-    total, word = len(grid), np.repeat(np.arange(len(sizes)), sizes)
-    beside = np.vstack([grid[:classes].T, grid[:, :classes]])[slots]
-    gain = np.add.reduceat(_entropy(beside + n[:, None]) - _entropy(beside), np.cumsum(sizes) - sizes)
-    near = np.zeros((len(sizes), 2 * total))
-    near[word, slots] = n
-    after, before, corner = near[:, :classes], near[:, total:total + classes], grid.diagonal()[:classes]
-    gain += _entropy(corner + after + before) - _entropy(corner + after) - _entropy(corner + before) + _entropy(corner)
-    seen = near[:, :total].sum(1, keepdims=True)
-    for mass in (grid.sum(1)[:classes], grid.sum(0)[:classes]):
-        gain -= _entropy(mass + seen) - _entropy(mass)
-    return gain.argmax(1)
+    total = len(grid)
+    log = lambda counts: np.log(np.maximum(counts, 0) + SMOOTHING)
+    after, before = near[:, :total], near[:, total:]
+    seen = after.sum(axis=1)
+    gain = near @ np.vstack([log(grid[:classes]).T, log(grid[:, :classes])])
+    gain -= seen[:, None] * (log(grid.sum(axis=1)) + log(grid.sum(axis=0)))[:classes]
+    inside = np.flatnonzero(own < classes)
+    home, after, before, seen = own[inside], after[inside], before[inside], seen[inside]
+    gain[inside, home] = ((after * log(grid[home] - after)).sum(axis=1) + (before * log(grid[:, home].T - before)).sum(axis=1)
+                          - seen * (log(grid.sum(axis=1)[home] - seen) + log(grid.sum(axis=0)[home] - seen)))
+    return gain.argmax(axis=1)
+
+
+def likelihood(grid: np.ndarray) -> float:
+    """Log likelihood of the corpus under ``grid``, less a part that doesn't depend on the classes."""
+    return float(_entropy(grid).sum() - _entropy(grid.sum(axis=0)).sum() - _entropy(grid.sum(axis=1)).sum())
 
 
 def _least_held(counts: DataFrame) -> int:
@@ -169,9 +181,155 @@ def _least_held(counts: DataFrame) -> int:
     return least
 
 
-def _further_words(texts: DataFrame, start: dict[bytes, int], grid: np.ndarray) -> DataFrame:
-    """``word``, ``n`` and ``class`` of every word that is not in ``start``, by the classes beside it in all texts."""
-    total = len(grid)
+def _lines(docs: DataFrame, held: list[bytes], name: str) -> DataFrame:
+    """Every text of ``docs`` as a ``line`` of symbols (see :class:`ClassModel`) of four bytes each, with its end.
+
+    ``others`` lists the distinct words that are not held, and ``picks`` has
+    the place in that list for each such word of the line.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {w: k for k, w in enumerate(held)}
+        for batch in slices(batches):
+            lines, picks, others, ends_at = [], [], [], [0]
+            for text in batch.column(1).to_pylist():
+                words, rest = tokens(text), {}
+                line = np.fromiter(map(number.get, words, repeat(-1)), np.int32, len(words))
+                open_ = np.flatnonzero(line < 0)
+                own = np.array([rest.setdefault(words[k], len(rest)) for k in open_.tolist()], np.int32)
+                shapes = np.array([len(held) + shape(w) for w in rest], np.int32)
+                line[open_] = shapes[own]
+                lines.append(line.tobytes() + end)
+                picks.append(own.tobytes())
+                others += rest
+                ends_at.append(len(others))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(lines, pa.binary()), pa.array(picks, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), pa.array(others, pa.binary()))],
+                ["doc_id", "line", "picks", "others"])
+
+    end = np.int32(len(held) + SHAPES).tobytes()
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+                  .mapInArrow(run, "doc_id long, line binary, picks binary, others array<binary>")
+                  .withColumn("row", F.monotonically_increasing_id()), name)
+
+
+def _with_classes(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """``lines`` with ``counts`` and ``classes`` of their ``others``: nulls for unseen words, null where there are none."""
+    found = (lines.select("row", F.posexplode("others").alias("place", "word")).join(counts, "word", "left")
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "n", "class"))).alias("found")))
+    return lines.drop("others").join(found, "row", "left").select(
+        "doc_id", "line", "picks", F.col("found.n").alias("counts"), F.col("found.class").alias("classes"))
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """All numbers of four bytes in a column of binaries, one after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32)
+
+
+def _classes_of(line: np.ndarray, own: np.ndarray, picks: np.ndarray, joined: list[int | None] | None) -> np.ndarray:
+    """Class of each symbol of one text, with the classes that the join found for words that are not held."""
+    whole = own[line]
+    if len(picks):
+        found = np.array([-1 if c is None else c for c in joined])[picks]
+        places = np.flatnonzero((line >= len(own) - SHAPES - 1) & (line < len(own) - 1))
+        whole[places] = np.where(found < 0, whole[places], found)
+    return whole
+
+
+def _successors(lines: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one (row) in all ``lines``; ``own`` has the class of every symbol.
+
+    Words that are not held have the class of their shape, unless ``lines`` come with joined ``classes``.
+    """
+    side, joined = int(own[-1]) + 1, "classes" in lines.columns
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid = np.zeros(side * side, np.int64)
+        for batch in slices(batches):
+            if joined:
+                line = np.concatenate([_classes_of(np.frombuffer(line, np.int32), own, np.frombuffer(picks, np.int32), classes)
+                                       for line, picks, classes in zip(*(column.to_pylist() for column in batch.columns))])
+            else:
+                line = own[_numbers(batch.column(0))]
+            grid += np.bincount(np.append(own[-1], line[:-1]) * side + line, minlength=len(grid))
+        pair = np.flatnonzero(grid)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(grid[pair])], ["pair", "n"])
+
+    found = (lines.select("line", *(["picks", "classes"] if joined else [])).mapInArrow(count, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    grid = np.zeros(side * side)
+    grid[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return grid.reshape(side, side)
+
+
+def _exchanged(lines: DataFrame, own: np.ndarray, grid: np.ndarray, classes: int) -> np.ndarray:
+    """``own`` after each held word beyond the first has moved to its best class, by its neighbours in all ``lines``.
+
+    Counts travel as one row for each block of words, and those of a bounded
+    number of tasks are summed first, so frequent words crowd no task.
+    """
+    total, held = len(grid), len(own) - SHAPES - 1
+    width = BLOCK_WORDS * 2 * total
+    schema = "block int, places binary, n binary"
+
+    def row(block: int, places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        # Steps between places are small numbers, which compress well.
+        steps = np.diff(places, prepend=0).astype(np.int32)
+        return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "places": [steps.tobytes()],
+                                           "n": [n.astype(np.int64).tobytes()]})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[np.ndarray] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            key, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+            keys.clear()
+            cuts = np.searchsorted(key, np.arange(0, held + BLOCK_WORDS, BLOCK_WORDS) * 2 * total)
+            for block, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                if a < b:
+                    yield row(block, key[a:b] - block * width, n[a:b])
+
+        for batch in slices(batches):
+            symbols = _numbers(batch.column(0))
+            line = np.append(own[-1], own[symbols])
+            places = np.flatnonzero((symbols >= FIRST_WORDS) & (symbols < held))
+            word = symbols[places].astype(np.int64) * 2 * total
+            keys += [word + line[places + 2], word + total + line[places]]
+            if sum(map(len, keys)) >= NEIGHBOURS_AT_ONCE:
+                yield from counted()
+        yield from counted()
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        rows = (r for batch in batches for r in zip(*(column.to_pylist() for column in batch.columns)))
+        for block, parts in groupby(rows, itemgetter(0)):
+            near = np.zeros(width, np.int64)
+            for _, steps, n in parts:
+                near[np.cumsum(np.frombuffer(steps, np.int32))] += np.frombuffer(n, np.int64)
+            yield block, near
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, near in sums(batches):
+            places = np.flatnonzero(near)
+            yield row(block, places, near[places])
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, near in sums(batches):
+            near = near.reshape(BLOCK_WORDS, 2 * total)
+            word = np.flatnonzero(near.any(axis=1))
+            best = best_classes(grid, classes, near[word].astype(float), own[block * BLOCK_WORDS + word])
+            yield pa.RecordBatch.from_arrays([pa.array(block * BLOCK_WORDS + word), pa.array(best)], ["word", "class"])
+
+    parts = lines.select("line").mapInArrow(count, schema).withColumn("task", F.floor(F.spark_partition_id() / FAN_IN))
+    parts = parts.repartition("block", "task").sortWithinPartitions("block").select("block", "places", "n").mapInArrow(add_up, schema)
+    moved = parts.repartition("block").sortWithinPartitions("block").mapInArrow(choose, "word long, class long").toArrow()
+    own = own.copy()
+    own[moved["word"].to_numpy()] = moved["class"].to_numpy()
+    return own
+
+
+def _further_words(lines: DataFrame, own: np.ndarray, grid: np.ndarray, classes: int) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word that is not held, by the classes beside it in all ``lines``."""
+    total, held = len(grid), len(own) - SHAPES - 1
 
     def count_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
@@ -186,14 +344,15 @@ def _further_words(texts: DataFrame, start: dict[bytes, int], grid: np.ndarray)
             return pa.RecordBatch.from_arrays([found, pa.array(slot, pa.int32()), pa.array(n, pa.int64())], ["word", "slot", "n"])
 
         for batch in slices(batches):
-            words = [END]
-            for text in batch.column(0).to_pylist():
-                words += tokens(text)
-                words.append(END)
-            line = np.array([start[w] if w in start else CLASSES + shape(w) for w in words])
-            places = np.flatnonzero((line >= CLASSES) & (line < total - 1))
-            own = np.array([numbers.setdefault(words[k], len(numbers)) for k in places.tolist()], np.int64) * 2 * total
-            keys += [own + line[places + 1], own + total + line[places - 1]]
+            symbols, picks = _numbers(batch.column(0)), _numbers(batch.column(1))
+            line = np.append(own[-1], own[symbols])
+            places = np.flatnonzero((symbols >= held) & (symbols < len(own) - 1))
+            # Places in the lists of single texts become places in the list of the whole slice.
+            sizes = batch.column(2).value_lengths().to_numpy()
+            picked = [len(p) // 4 for p in batch.column(1).to_pylist()]
+            word = np.array([numbers.setdefault(w, len(numbers)) for w in batch.column(2).flatten().to_pylist()], np.int64)
+            word = word[picks + np.repeat(np.cumsum(sizes) - sizes, picked)] * 2 * total
+            keys += [word + line[places + 2], word + total + line[places]]
             if len(numbers) >= COUNTED_AT_ONCE or sum(map(len, keys)) >= NEIGHBOURS_AT_ONCE:
                 yield counted()
         yield counted()
@@ -202,138 +361,73 @@ def _further_words(texts: DataFrame, start: dict[bytes, int], grid: np.ndarray)
         sizes = batch.column(1).value_lengths().to_numpy()
         slots, n = (part.to_numpy() for part in batch.column(1).flatten().flatten())
         seen = np.add.reduceat(np.where(slots < total, n, 0), np.cumsum(sizes) - sizes)
-        by_shape = CLASSES + np.array([shape(w) for w in batch.column(0).to_pylist()])
-        own = np.where(seen < LEAST_SEEN, by_shape, best_classes(grid, CLASSES, sizes, slots, n))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen, pa.int64()), pa.array(own, pa.int32())],
+        best = np.array([classes + shape(w) for w in batch.column(0).to_pylist()])
+        near = np.zeros((len(sizes), 2 * total))
+        near[np.repeat(np.arange(len(sizes)), sizes), slots] = n
+        often = np.flatnonzero(seen >= LEAST_SEEN)
+        best[often] = best_classes(grid, classes, near[often], best[often])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen, pa.int64()), pa.array(best, pa.int32())],
                                           ["word", "n", "class"])
 
-    beside = (texts.mapInArrow(count_neighbours, "word binary, slot int, n long").repartition("word")
-              .groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    # Every word here is rarer than all held ones, and each task sends one sum for each class beside it.
+    beside = (lines.select("line", "picks", "others").mapInArrow(count_neighbours, "word binary, slot int, n long")
+              .repartition("word").groupBy("word", "slot").agg(F.sum("n").alias("n"))
               .groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("beside")))
     return map_slices(beside, "word binary, n long, class int", choose, 500)
 
 
-def _lines(docs: DataFrame, held: list[bytes], held_counts: np.ndarray, held_classes: np.ndarray,
-           counts: DataFrame, name: str) -> DataFrame:
-    """The words of every text of ``docs`` as a line of classes.
-
-    ``line`` has one byte a word, :data:`JOINED` where a task doesn't hold the
-    word; ``picks`` has a number for each of those, by which ``counts`` and
-    ``classes`` list what the join found (0 and the shape for unseen words).
-    ``n_held`` and ``weight`` are the number of held words and the sum of their log10 counts.
-    """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, logs = {w: k for k, w in enumerate(held)}, np.log10(held_counts + SMOOTHING)
-        for batch in slices(batches):
-            rows, others, ends_at = [], [], [0]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = tokens(text)
-                ids = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
-                known, rest = ids[ids >= 0], {}
-                picks = [rest.setdefault(words[k], len(rest)) for k in np.flatnonzero(ids < 0).tolist()]
-                line = np.full(len(words), JOINED, np.uint8)
-                line[ids >= 0] = held_classes[known]
-                rows.append((doc_id, len(known), float(logs[known].sum()), line.tobytes(), np.array(picks, np.int32).tobytes()))
-                others += rest
-                ends_at.append(len(others))
-            flat = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array(map(shape, others), pa.int32())],
-                                              ["word", "shape"])
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)),
-                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), flat)],
-                ["doc_id", "n_held", "weight", "line", "picks", "others"])
-
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary()]
-    parts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                   .mapInArrow(run, "doc_id long, n_held long, weight double, line binary, picks binary, "
-                                    "others array<struct<word:binary,shape:int>>")
-                   .withColumn("row", F.monotonically_increasing_id()), name)
-    found = (parts.select("row", F.posexplode("others").alias("place", "o")).select("row", "place", "o.*")
-             .join(counts, "word", "left")
-             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-                 "place", F.coalesce("n", F.lit(0)).alias("n"),
-                 F.coalesce("class", F.col("shape") + CLASSES).alias("class")))).alias("found")))
-    return parts.drop("others").join(found, "row", "left").select(
-        "doc_id", "n_held", "weight", "line", "picks", F.col("found.n").alias("counts"), F.col("found.class").alias("classes"))
-
-
-def _whole_line(line: bytes, picks: np.ndarray, classes: list[int] | None, end: int) -> np.ndarray:
-    """Classes of all words of a text, between two ends."""
-    whole = np.full(len(line) + 2, end)
-    whole[1:-1] = np.frombuffer(line, np.uint8)
-    if len(picks):
-        whole[whole == JOINED] = np.array(classes)[picks]
-    return whole
+def class_count(distinct: int) -> int:
+    """Number of classes for a vocabulary: twice its fourth root, 50 for 400,000 words and 350 for a billion."""
+    return max(2, round(2 * distinct ** 0.25))
 
 
-def train(docs: DataFrame) -> ClassModel:
+def train(docs: DataFrame, classes: int | None = None) -> ClassModel:
     """Train on the ``text`` of all of ``docs``; null and empty texts count as an end alone.
 
     Counts and classes cover the words of all texts and stay in tables in the
-    checkpoint folder. The driver gets about :data:`HELD_WORDS` of the most
-    frequent words and one grid of successor counts between
-    :data:`CLUSTERED_WORDS` words and the shapes.
+    checkpoint folder. The driver gets :data:`HELD_WORDS` of the most frequent
+    words at most, and grids of successor counts between classes. ``classes``
+    is :func:`class_count` of the vocabulary if not given.
     """
-    texts = docs.select(F.col("text").cast("binary"))
-    counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
+    texts = docs.select(F.lit(0).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    counts = stored(texts.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
                     "word-counts")
-    ends = texts.count()
     size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()
-    clustered = [bytes(r["word"]) for r in top]
-    symbols = len(clustered) + SHAPES + 1
-
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, grid = {w: k for k, w in enumerate(clustered)}, np.zeros(symbols * symbols, np.int64)
-        for batch in slices(batches):
-            line = [symbols - 1]
-            for text in batch.column(0).to_pylist():
-                line += [number[w] if w in number else len(clustered) + shape(w) for w in tokens(text)]
-                line.append(symbols - 1)
-            line = np.array(line)
-            grid += np.bincount(line[:-1] * symbols + line[1:], minlength=len(grid))
-        pair = np.flatnonzero(grid)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(grid[pair])], ["pair", "n"])
-
-    def summed(pairs: DataFrame, side: int) -> np.ndarray:
-        found, grid = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow(), np.zeros(side * side)
-        grid[found["pair"].to_numpy()] = found["n"].to_numpy()
-        return grid.reshape(side, side)
-
-    pairs = summed(texts.mapInArrow(count_pairs, "pair long, n long"), symbols)
-    fixed = np.concatenate([np.full(len(clustered), -1), CLASSES + np.arange(SHAPES + 1)])
-    own = exchange_classes(pairs, fixed, CLASSES)
-    total = CLASSES + SHAPES + 1
-    grid = np.zeros((total, total))
-    np.add.at(grid, (own[:, None], own[None, :]), pairs)
-
-    start = dict(zip([*clustered, END], [*own[:len(clustered)].tolist(), total - 1]))
-    further = stored(_further_words(texts, start, grid), "word-classes")
-    more = further.filter(F.col("n") >= _least_held(further)).toArrow()
-    held = clustered + more["word"].to_pylist()
-    held_counts = np.concatenate([np.array([r["n"] for r in top], np.int64), more["n"].to_numpy()])
-    held_classes = np.concatenate([own[:len(clustered)], more["class"].to_numpy()]).astype(np.int64)
-
-    def count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grid = np.zeros(total * total, np.int64)
-        for batch in slices(batches):
-            for line, picks, classes in zip(*(column.to_pylist() for column in batch.columns)):
-                whole = _whole_line(line, np.frombuffer(picks, np.int32), classes, total - 1)
-                grid += np.bincount(whole[:-1] * total + whole[1:], minlength=len(grid))
-        pair = np.flatnonzero(grid)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(grid[pair])], ["pair", "n"])
+    classes = classes or class_count(size["distinct"])
+    often = counts.filter(F.col("n") >= LEAST_SEEN)
+    top = sorted(often.filter(F.col("n") >= _least_held(often)).toArrow().to_pylist(), key=lambda r: (-r["n"], r["word"]))
+    held = [r["word"] for r in top]
+    lines = _lines(texts, held, "training-lines")
+
+    shapes = np.array([*map(shape, held), *range(SHAPES + 1)])
+    first = min(FIRST_WORDS, len(held))
+    symbol = first + shapes
+    symbol[:first] = np.arange(first)
+    fixed = np.concatenate([np.full(first, -1), classes + np.arange(SHAPES + 1)])
+    own = classes + shapes
+    own[:first] = exchange_classes(_successors(lines, symbol), fixed, classes)[:first]
+    grid = _successors(lines, own)
+    while len(held) > first:
+        moved = _exchanged(lines, own, grid, classes)
+        after = _successors(lines, moved)
+        gain = likelihood(after) - likelihood(grid)
+        if gain > 0:
+            own, grid = moved, after
+        if gain <= LEAST_GAIN * grid.sum():
+            break
 
-    lines = _lines(texts.withColumn("doc_id", F.lit(0)), held, held_counts, held_classes, further, "training-lines")
-    grid = summed(lines.select("line", "picks", "classes").mapInArrow(count_classes, "pair long, n long"), total)
-    transitions = np.log10((grid + SMOOTHING) / (grid.sum(axis=1, keepdims=True) + SMOOTHING * total))
+    further = stored(_further_words(lines, own, grid, classes), "word-classes")
+    grid = _successors(_with_classes(lines, further), own)
+    transitions = np.log10((grid + SMOOTHING) / (grid.sum(axis=1, keepdims=True) + SMOOTHING * len(grid)))
     # Distinct words of each class; a shape also keeps room for one unseen word.
-    distinct = np.bincount(own[:len(clustered)], minlength=total)
-    distinct[CLASSES:-1] += 1
+    distinct = np.bincount(own[:len(held)], minlength=len(grid))
+    distinct[classes:-1] += 1
     for row in further.groupBy("class").count().collect():
         distinct[row["class"]] += row["count"]
     mass = grid.sum(axis=0) + SMOOTHING * np.maximum(distinct, 1)
-    return ClassModel(further, int(size["total"]) + ends, size["distinct"] + (ends > 0), ends, held, held_counts,
-                      held_classes, transitions, mass)
+    ends = int(grid[:, -1].sum())
+    return ClassModel(further, int(size["total"]) + ends, size["distinct"] + (ends > 0), ends, held,
+                      np.array([r["n"] for r in top], np.int64), own, transitions, mass)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -344,22 +438,24 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     counts alone) and ``score`` (log10 probability under the class model). A
     null or empty text is an end alone. Repeated rows are scored each by itself.
     """
-    transitions, class_logs, ends = model.transitions, np.log10(model.class_mass), model.ends
-    base_log, end_log = np.log10(model.base_mass), np.log10(model.ends + SMOOTHING)
+    transitions, class_logs, ends, own = model.transitions, np.log10(model.class_mass), model.ends, model.classes
+    base_log, end_log, held_logs = np.log10(model.base_mass), np.log10(model.ends + SMOOTHING), np.log10(model.held_counts + SMOOTHING)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for doc_id, known, weight, line, picks, counts, classes in zip(*(column.to_pylist() for column in batch.columns)):
-            picks = np.frombuffer(picks, np.int32)
-            whole = _whole_line(line, picks, classes, len(class_logs) - 1)
+        for doc_id, line, picks, counts, classes in zip(*(column.to_pylist() for column in batch.columns)):
+            line, picks = np.frombuffer(line, np.int32), np.frombuffer(picks, np.int32)
+            whole = _classes_of(line, own, picks, classes)
+            held = line[line < len(held_logs)]
+            known, weight = len(held), held_logs[held].sum()
             if len(picks):
-                n = np.array(counts)[picks]
+                n = np.array([c or 0 for c in counts])[picks]
                 known, weight = known + int((n > 0).sum()), weight + np.log10(n + SMOOTHING).sum()
-            rows.append((doc_id, len(line) + 1, known + (ends > 0), float(weight + end_log - (len(line) + 1) * base_log),
-                         float(weight - class_logs[whole[1:-1]].sum() + transitions[whole[:-1], whole[1:]].sum())))
+            rows.append((doc_id, len(line), known + (ends > 0), float(weight + end_log - len(line) * base_log),
+                         float(weight - class_logs[whole[:-1]].sum() + transitions[np.append(own[-1], whole[:-1]), whole].sum())))
         return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
                                           ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    lines = _lines(docs, model.held, model.held_counts, model.held_classes, model.counts, "text-lines")
+    lines = _with_classes(_lines(docs, model.held, "text-lines"), model.counts)
     return map_slices(lines, "doc_id long, n_tokens long, n_known long, base_score double, score double", run)
