@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.llm.batches import map_slices, slices
-from transitpulse.llm.storage import stored
+from transitpulse.llm.storage import free_shuffles, stored
 
 #: Words that exchange clustering starts with.
 FIRST_WORDS = 800
@@ -37,7 +37,7 @@ COUNTED_AT_ONCE = 250_000
 NEIGHBOURS_AT_ONCE = 4_000_000
 ROUNDS = 8
 #: Gain in log likelihood for each token below which passes end.
-LEAST_GAIN = 0.005
+LEAST_GAIN = 0.02
 #: Words whose neighbours are summed together, and tasks whose counts are summed at once.
 BLOCK_WORDS, FAN_IN = 256, 256
 SMOOTHING = 0.5
@@ -210,7 +210,7 @@ def _lines(docs: DataFrame, held: list[bytes], name: str) -> DataFrame:
     end = np.int32(len(held) + SHAPES).tobytes()
     return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
                   .mapInArrow(run, "doc_id long, line binary, picks binary, others array<binary>")
-                  .withColumn("row", F.monotonically_increasing_id()), name)
+                  .withColumn("row", F.monotonically_increasing_id()), name, codec="zstd")
 
 
 def _with_classes(lines: DataFrame, counts: DataFrame) -> DataFrame:
@@ -270,13 +270,14 @@ def _exchanged(lines: DataFrame, own: np.ndarray, grid: np.ndarray, classes: int
     """
     total, held = len(grid), len(own) - SHAPES - 1
     width = BLOCK_WORDS * 2 * total
-    schema = "block int, places binary, n binary"
+    schema = "block int, size int, places binary, n binary"
 
     def row(block: int, places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         # Steps between places are small numbers, which compress well.
-        steps = np.diff(places, prepend=0).astype(np.int32)
-        return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "places": [steps.tobytes()],
-                                           "n": [n.astype(np.int64).tobytes()]})
+        packed = [pa.compress(part.tobytes(), "zstd", asbytes=True)
+                  for part in (np.diff(places, prepend=0).astype(np.int32), n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([len(n)], pa.int32()),
+                                           *(pa.array([part], pa.binary()) for part in packed)], ["block", "size", "places", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
@@ -303,8 +304,9 @@ def _exchanged(lines: DataFrame, own: np.ndarray, grid: np.ndarray, classes: int
         rows = (r for batch in batches for r in zip(*(column.to_pylist() for column in batch.columns)))
         for block, parts in groupby(rows, itemgetter(0)):
             near = np.zeros(width, np.int64)
-            for _, steps, n in parts:
-                near[np.cumsum(np.frombuffer(steps, np.int32))] += np.frombuffer(n, np.int64)
+            for _, size, steps, n in parts:
+                places = np.cumsum(np.frombuffer(pa.decompress(steps, 4 * size, "zstd"), np.int32))
+                near[places] += np.frombuffer(pa.decompress(n, 8 * size, "zstd"), np.int64)
             yield block, near
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +322,7 @@ def _exchanged(lines: DataFrame, own: np.ndarray, grid: np.ndarray, classes: int
             yield pa.RecordBatch.from_arrays([pa.array(block * BLOCK_WORDS + word), pa.array(best)], ["word", "class"])
 
     parts = lines.select("line").mapInArrow(count, schema).withColumn("task", F.floor(F.spark_partition_id() / FAN_IN))
-    parts = parts.repartition("block", "task").sortWithinPartitions("block").select("block", "places", "n").mapInArrow(add_up, schema)
+    parts = parts.repartition("block", "task").sortWithinPartitions("block").drop("task").mapInArrow(add_up, schema)
     moved = parts.repartition("block").sortWithinPartitions("block").mapInArrow(choose, "word long, class long").toArrow()
     own = own.copy()
     own[moved["word"].to_numpy()] = moved["class"].to_numpy()
@@ -410,6 +412,7 @@ def train(docs: DataFrame, classes: int | None = None) -> ClassModel:
     while len(held) > first:
         moved = _exchanged(lines, own, grid, classes)
         after = _successors(lines, moved)
+        free_shuffles(docs.sparkSession)
         gain = likelihood(after) - likelihood(grid)
         if gain > 0:
             own, grid = moved, after
@@ -417,7 +420,9 @@ def train(docs: DataFrame, classes: int | None = None) -> ClassModel:
             break
 
     further = stored(_further_words(lines, own, grid, classes), "word-classes")
+    free_shuffles(docs.sparkSession)
     grid = _successors(_with_classes(lines, further), own)
+    free_shuffles(docs.sparkSession)
     transitions = np.log10((grid + SMOOTHING) / (grid.sum(axis=1, keepdims=True) + SMOOTHING * len(grid)))
     # Distinct words of each class; a shape also keeps room for one unseen word.
     distinct = np.bincount(own[:len(held)], minlength=len(grid))
