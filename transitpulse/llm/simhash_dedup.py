@@ -79,7 +79,8 @@ def _bucket_links(prints: DataFrame) -> DataFrame:
 
 
 def _verified(lookups: DataFrame, table: DataFrame) -> DataFrame:
-    return (lookups.join(table.withColumnRenamed("fp", "b"), ["segment", "value"])
+    # Spark takes the lookups, dozens for each fingerprint, for as small as the fingerprints and might broadcast them.
+    return (lookups.join(table.withColumnRenamed("fp", "b").hint("merge"), ["segment", "value"])
             .filter("(not same or a < b) and bit_count(a ^ b) <= 2").select("a", "b"))
 
 
