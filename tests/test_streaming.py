@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from transitpulse.streaming import alert_changes, hourly, ingest
+from transitpulse.streaming import alert_changes, hourly, ingest, landing
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 8, 1, 12, tzinfo=UTC)
@@ -117,3 +117,20 @@ def test_window_is_written_once_when_the_watermark_passes_its_end(spark):
     assert run("f5.parquet", 5, ["t6"]) == [(12, 3), (14, 1)]
     everything = hourly.window_results(spark, state).collect()
     assert [(r.window_start.hour, r.row_count) for r in everything] == [(12, 3), (14, 1), (15, 1), (17, 1)]
+
+
+def test_batches_follow_the_size_of_files_unless_a_number_is_given(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tp-")
+    for k in range(3):
+        land(root, "current", f"f{k}.parquet", current_file(T0, [f"t{k}"], [k]), T0 + dt.timedelta(seconds=k))
+
+    def batches(size: int) -> int:
+        monkeypatch.setattr(landing, "BATCH_BYTES", size)
+        table, chk = (tempfile.mkdtemp(prefix="tp-") for _ in range(2))
+        query = ingest.start_trip_ingest(spark, root, table, chk, max_files_per_trigger=None)
+        ingest.run_to_end(query)
+        assert ingest.read_ingested_trips(spark, table).count() == 3
+        return len(os.listdir(os.path.join(chk, "commits"))) // 2  # each with its checksum file
+
+    assert batches(1) == 3
+    assert batches(1 << 20) == 1
