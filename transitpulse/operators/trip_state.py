@@ -19,13 +19,19 @@ PREDICTION_TIEBREAK = ("arrival_time", "arrival_delay", "departure_time", "depar
 STATE_COLUMNS = ("route_id", "stop_sequence", "arrival_delay", "arrival_time", "departure_delay", "departure_time")
 
 
+def by_report(t: DataFrame) -> DataFrame:
+    """The rows of each trip in each snapshot in one partition, equal rows included."""
+    return t.repartition("trip_id", "ingestion_ts")
+
+
 def deduplicated_trip_updates(t: DataFrame) -> DataFrame:
     """Each distinct combination of the ten table columns once; NULL equals NULL.
 
-    A hash aggregate with map-side combine: a row repeated a billion times is
-    collapsed in every map task before anything is shuffled.
+    Rows are gathered by trip and header time. Those of one trip in one
+    snapshot then lie together in the shuffle files, which compress better,
+    and later steps by trip and header time need no further shuffle.
     """
-    return t.select(*TRIP_COLUMNS).distinct()
+    return by_report(t.select(*TRIP_COLUMNS)).distinct()
 
 
 def prediction_rank(prefix: str = "") -> Column:
