@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import strip_unicode
+from transitpulse.operators.trip_state import by_report
 from transitpulse.schemas import TRIP_COLUMNS
 
 #: Why a row can't be used.
@@ -52,11 +53,10 @@ def set_aside_reason() -> Column:
 def usable_trip_updates(t: DataFrame) -> DataFrame:
     """Each distinct usable row once, with standard codes and ``occurrences``, the input rows that it stands for.
 
-    Applied to its own rows it changes nothing. Repeats are combined in every
-    map task before the shuffle, so a row repeated very often costs nothing.
+    Applied to its own rows it changes nothing.
     """
     usable = t.select(*TRIP_COLUMNS).filter(~is_blank("trip_id") & ~is_blank("stop_id"))
-    return with_standard_codes(usable).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
+    return by_report(with_standard_codes(usable)).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def curated_trip_updates(t: DataFrame) -> DataFrame:
