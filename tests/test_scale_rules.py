@@ -11,10 +11,13 @@ from pyspark.sql import types as T
 
 from transitpulse.functions.measures import exact_round_ratio
 from transitpulse.models import delay_model
+from transitpulse.operators import network, trip_state
 from transitpulse.operators.conform import enforce_schema
 from transitpulse.operators.files import duplicate_snapshot_files
 from transitpulse.operators.sketches import stratified_delay_sample
+from transitpulse.plans import jobs
 from transitpulse.plans.rollup import refresh_daily_kpis
+from transitpulse.schemas import TRIP_UPDATES
 from transitpulse.sources import jdbc
 from transitpulse.sources.feeds import conformed_trips
 from transitpulse.streaming.landing import read_landed
@@ -121,3 +124,15 @@ def test_table_scan_uses_a_new_reader_for_each_load():
     jdbc.jdbc_scan(Session(), "jdbc:none", "trips")
     assert "query" in loads[0] and loads[1]["partitionColumn"] == "ingestion_ts"
     assert jdbc.append_options(10)["reWriteBatchedInserts"] == "true"
+
+
+def test_network_steps_shuffle_trip_rows_once(spark, capsys):
+    at = dt.datetime(2026, 8, 1, 12)
+    rows = spark.createDataFrame([(at, "t", "01", "S1", 1, 0, at, 0, at, 0)], TRIP_UPDATES)
+    network.stop_adjacency(trip_state.deduplicated_trip_updates(rows)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(trip_id") == 1
+
+
+def test_a_long_backlog_is_merged_in_a_bounded_number_of_batches():
+    assert jobs.merge_batch_files(100) == 512
+    assert all(-(-files // jobs.merge_batch_files(files)) <= 32 for files in (20_000, 1_500_000))
