@@ -20,9 +20,8 @@ def stop_adjacency(dedup: DataFrame) -> DataFrame:
 
     A pair is two rows of the same trip and header time whose stop sequence
     differs by one; every such pair counts, so two rows at one position pair
-    with each row at the next. The deduplicated rows (already collapsed
-    map-side) are shuffled once by (trip, header time). Within that
-    partitioning, rows are gathered per position (a handful at most), each
+    with each row at the next. The rows are shuffled once by (trip, header
+    time), or not at all if they were deduplicated in that partitioning. Within it, rows are gathered per position (a handful at most), each
     position meets the next with ``lead``, and the two small row lists are
     crossed. This is the self-join's result with one shuffle instead of two,
     and every group is one trip in one snapshot, whatever the data size.
@@ -60,7 +59,8 @@ def stop_network_components(spark: SparkSession, adjacency: DataFrame) -> DataFr
     practice, and each round is two joins and one aggregate.
     """
     ensure_checkpoint_dir(spark)
-    pairs = adjacency.select(F.col("from_stop_id").alias("u"), F.col("to_stop_id").alias("v"))
+    # The network is small next to the trip rows that it comes from, so these are read for it once.
+    pairs = _materialise(adjacency.select(F.col("from_stop_id").alias("u"), F.col("to_stop_id").alias("v")))
     edges = _materialise(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
                          .filter(F.col("u") != F.col("v")).distinct())
     labels = _materialise(pairs.select(F.col("u").alias("v")).union(pairs.select("v")).distinct()
