@@ -134,3 +134,13 @@ def test_batches_follow_the_size_of_files_unless_a_number_is_given(spark, monkey
 
     assert batches(1) == 3
     assert batches(1 << 20) == 1
+
+
+def test_ingest_writes_one_file_for_a_date_and_not_one_for_each_task(spark):
+    root, table, chk = (tempfile.mkdtemp(prefix="tp-") for _ in range(3))
+    for k in range(12):
+        land(root, "current", f"f{k}.parquet", current_file(T0 + dt.timedelta(days=k % 2), [f"t{k}"], [k]), T0)
+    ingest.run_to_end(ingest.start_trip_ingest(spark, root, table, chk, max_files_per_trigger=None))
+    assert ingest.read_ingested_trips(spark, table).count() == 12
+    days = [name for name in os.listdir(table) if name.startswith("ingestion_date=")]
+    assert [sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, day))) for day in days] == [1, 1]
