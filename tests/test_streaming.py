@@ -144,3 +144,13 @@ def test_ingest_writes_one_file_for_a_date_and_not_one_for_each_task(spark):
     assert ingest.read_ingested_trips(spark, table).count() == 12
     days = [name for name in os.listdir(table) if name.startswith("ingestion_date=")]
     assert [sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, day))) for day in days] == [1, 1]
+
+
+def test_hourly_batch_sums_rows_before_its_other_steps(spark, monkeypatch):
+    root, state, chk = (tempfile.mkdtemp(prefix="tp-") for _ in range(3))
+    land(root, "current", "f1.parquet", current_file(T0, [f"t{k}" for k in range(100)], [60] * 50 + [120] * 50), T0)
+    seen, watermarks = [], hourly.file_watermarks
+    monkeypatch.setattr(hourly, "file_watermarks", lambda batch, carried: seen.append(batch.count()) or watermarks(batch, carried))
+    ingest.run_to_end(hourly.start_hourly_windows(spark, root, state, chk))
+    assert seen == [1]
+    assert [tuple(r)[2:] for r in hourly.window_results(spark, state).collect()] == [(100, 50, 1.5)]
