@@ -154,3 +154,13 @@ def test_hourly_batch_sums_rows_before_its_other_steps(spark, monkeypatch):
     ingest.run_to_end(hourly.start_hourly_windows(spark, root, state, chk))
     assert seen == [1]
     assert [tuple(r)[2:] for r in hourly.window_results(spark, state).collect()] == [(100, 50, 1.5)]
+
+
+def test_dedupe_stores_the_changes_of_a_batch(spark):
+    root, table, chk = (tempfile.mkdtemp(prefix="tp-") for _ in range(3))
+    for name, trips in (("f1.parquet", ["t1", "t2"]), ("f2.parquet", ["t2", "t3"])):
+        land(root, "current", name, current_file(T0, trips, [5, 5]), T0)
+        ingest.run_to_end(ingest.start_trip_ingest(spark, root, table, chk, dedupe=True))
+    assert sorted(r.trip_id for r in ingest.read_ingested_trips(spark, table).collect()) == ["t1", "t2", "t3"]
+    stored = [f for _, _, files in os.walk(os.path.join(chk, "state")) for f in files]
+    assert any(f.endswith(".changelog") for f in stored)
