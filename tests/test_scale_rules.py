@@ -66,6 +66,23 @@ def test_delay_model_takes_any_number_of_stops(spark):
     assert model.transform(rows).filter("prediction is null").count() == 0
 
 
+def test_delay_model_learns_from_each_combination_of_features_once(spark):
+    day = F.expr("timestamp'2026-07-01 00:00:00' + make_interval(0, 0, 0, 0, id % 3)")
+    trips = spark.range(6000).select(
+        day.alias("ingestion_ts"), day.alias("arrival_time"), F.expr("if(id % 5 = 0, null, 'R' || id % 2)").alias("route_id"),
+        F.expr("'S' || id % 4").alias("stop_id"), F.lit(1).alias("stop_sequence"), (F.col("id") % 7 * 60).cast("int").alias("arrival_delay"))
+    rows = delay_model.feature_rows(trips)
+    combinations = delay_model.feature_combinations(rows)
+    assert combinations.count() == rows.select("route_id", "stop_key", "hour").distinct().count()
+    assert combinations.agg(F.sum(delay_model.WEIGHT)).first()[0] == 6000
+    pipeline = delay_model.build_pipeline(num_trees=3, max_depth=3)
+    new = rows.limit(1).withColumn("stop_key", F.lit("not seen in training"))
+    levels = [{(r.route_key, r.stop_key): (r.route_level, r.stop_level) for r in model.transform(rows.unionByName(new)).collect()}
+              for model in (pipeline.fit(rows), delay_model.fit_combinations(combinations, pipeline))]
+    assert levels[0].keys() == levels[1].keys()
+    assert all(abs(a - b) < 1e-9 for k in levels[0] for a, b in zip(levels[0][k], levels[1][k]))
+
+
 def test_nanosecond_times_are_exact(spark):
     start = 1_782_864_000_000_000  # microseconds since the epoch
     table = T.StructType([T.StructField("at", T.TimestampType())])
