@@ -31,10 +31,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     copies = groups.filter("doc_id != component_id").select("component_id", F.col("doc_id").alias(number))
     # The smallest number of a group names it and isn't among its copies yet.
     members = stored(copies.unionByName(copies.select("component_id", F.col("component_id").alias(number)).distinct())
-                     .join(rows.select(number, "doc_id"), number), "copies")
+                     .join(rows.select(number, "doc_id").hint("merge"), number), "copies")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
     kept = members.groupBy("component_id").agg(first.alias(number))
-    return rows.join(members.join(kept, number, "left_anti"), number, "left_anti").select(*docs.columns)
+    dropped = members.join(kept.hint("merge"), number, "left_anti")
+    return rows.join(dropped.hint("merge"), number, "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

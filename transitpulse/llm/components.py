@@ -24,6 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller one, to the smallest node around it. Edges never grow in number,
     the rounds grow with the logarithm of the longest chain, and every
     aggregation has a partial step, so a hub's edges don't meet in one task.
+    Joins always shuffle: Spark underrates the size of generated edges, and
+    would collect them in the driver to broadcast them.
     Rounds are checkpointed to the shared checkpoint folder.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -34,9 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         # Each edge (larger, smaller) hangs the larger end below the smallest node around the smaller end.
-        large = (edges.join(lowest.withColumnRenamed("a", "b"), "b").select("a", F.col("low").alias("b")).distinct())
+        large = (edges.join(lowest.withColumnRenamed("a", "b").hint("merge"), "b").select("a", F.col("low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
+        small = (large.join(lowest.hint("merge"), "a")
                  .select(F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                  .select("e.*").filter("a != b").distinct())

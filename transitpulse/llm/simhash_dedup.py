@@ -73,8 +73,8 @@ def _bucket_links(prints: DataFrame) -> DataFrame:
                .select("segment", "value").checkpoint())
     if crowded.isEmpty():
         return _verified(lookups, table)
-    near_crowd = lookups.join(crowded, ["segment", "value"], "left_semi").select(F.col("a").alias("fp")).distinct()
-    return (_verified(lookups, table.join(crowded, ["segment", "value"], "left_anti"))
+    near_crowd = lookups.join(crowded.hint("merge"), ["segment", "value"], "left_semi").select(F.col("a").alias("fp")).distinct()
+    return (_verified(lookups, table.join(crowded.hint("merge"), ["segment", "value"], "left_anti"))
             .unionByName(_shared_neighbour_links(near_crowd)))
 
 
@@ -106,7 +106,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     and so one group. Rows without a ``doc_id`` join groups but never name one,
     unless the group has no other rows (then its id is null). ``max_bits`` is 0
     (equal fingerprints only) or 2. Equal fingerprints are grouped first, so
-    thousands of copies count as one.
+    thousands of copies count as one. No table passes through the driver: all
+    joins shuffle.
     """
     if max_bits not in (0, 2):
         raise ValueError("max_bits must be 0 or 2")
@@ -114,11 +115,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     prints = fingerprints(docs, shingle_words).checkpoint()
     groups = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id"))
     if max_bits == 0:
-        return prints.join(groups.withColumnRenamed("fp", "fingerprint"), "fingerprint").select(
+        return prints.join(groups.withColumnRenamed("fp", "fingerprint").hint("merge"), "fingerprint").select(
             "doc_id", "fingerprint", F.col("first_id").alias("component_id"))
     linked = connected_components(_bucket_links(groups.select("fp")))
-    groups = groups.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+    groups = groups.join(linked.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp"))
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select(F.col("fp").alias("fingerprint"), "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(names.hint("merge"), "component").select(F.col("fp").alias("fingerprint"), "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
